@@ -36,6 +36,16 @@ def with_first_ip(lines: DataFrame, name: str = "ip") -> DataFrame:
     return lines.withColumn(name, ipf.first_ipv4("line"))
 
 
+def drop_unaddressed(counts: DataFrame) -> DataFrame:
+    """Drop the null-address group from per-address counts.
+
+    The test also reads ``count``, so Catalyst keeps it above the aggregate:
+    a plain ``word IS NOT NULL`` would be pushed below it and make every line
+    run the address pattern twice.
+    """
+    return counts.where(F.when(F.col("word").isNotNull(), F.col("count") > 0).otherwise(F.lit(False)))
+
+
 def count_ip_hits(lines: DataFrame) -> DataFrame:
     """Lines per first address: ``(word, count)``; lines with no address drop out.
 
@@ -43,12 +53,8 @@ def count_ip_hits(lines: DataFrame) -> DataFrame:
     combined map-side, so a hot address costs one row per map task.
     """
     word = ipf.first_ipv4("line")
-    return (
-        lines.select(word.alias("word"))
-        .where(F.col("word").isNotNull())
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    counts = lines.select(word.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return drop_unaddressed(counts)
 
 
 def delimited_log(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -183,9 +189,8 @@ def private_traffic_share(lines: DataFrame) -> DataFrame:
 
 def top_talkers(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` addresses with most lines per input set, ranked 1..k."""
-    hits = (
+    hits = drop_unaddressed(
         with_first_ip(lines.select("instance", "line"), "word")
-        .where(F.col("word").isNotNull())
         .groupBy("instance", "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
