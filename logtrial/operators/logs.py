@@ -126,34 +126,32 @@ def late_lines(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Per file: all rows, rows shipped twice, and lines re-sent on the next line."""
-    per_file = lines.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
-    distinct_pairs = lines.select("source", "line_no", "line").distinct()
-    pairs = distinct_pairs.groupBy("source").agg(F.count(F.lit(1)).alias("pairs"))
-    cur = distinct_pairs.where(F.col("line") != "").alias("cur")
-    prev = distinct_pairs.where(F.col("line") != "").alias("prev")
-    resent = (
-        cur.join(
-            prev,
-            (F.col("cur.source") == F.col("prev.source"))
-            & (F.col("cur.line_no") == F.col("prev.line_no") + 1)
-            & (F.col("cur.line") == F.col("prev.line")),
-            "left_semi",
-        )
-        .select("source", "line_no")
-        .distinct()
-        .groupBy("source")
-        .agg(F.count(F.lit(1)).alias("resent"))
+    """Per file: all rows, rows shipped twice, and lines re-sent on the next line.
+
+    Rows that share (file, line number) are copies of one line, so the line
+    itself never needs to be shuffled: each line number is reduced to a
+    SHA-256 digest of its text, and "re-sent" compares the digests of
+    consecutive line numbers.  Empty lines never count as re-sent.
+    """
+    keyed = lines.groupBy("source", "line_no").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.first(F.sha2("line", 256)).alias("_digest"),
+        F.first(F.col("line") == "").alias("_empty"),
     )
-    return (
-        per_file.join(pairs, "source")
-        .join(resent, "source", "left")
-        .select(
-            "source",
-            "rows",
-            (F.col("rows") - F.col("pairs")).alias("repeated_rows"),
-            F.coalesce("resent", F.lit(0)).cast("long").alias("resent"),
-        )
+    per_file = keyed.groupBy("source").agg(
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("_pairs"),
+    )
+    cur = keyed.where(~F.col("_empty")).select("source", "line_no", "_digest")
+    prev = cur.select("source", (F.col("line_no") + 1).alias("line_no"), "_digest")
+    resent = cur.join(prev, ["source", "line_no", "_digest"], "left_semi").groupBy("source").agg(
+        F.count(F.lit(1)).alias("resent")
+    )
+    return per_file.join(resent, "source", "left").select(
+        "source",
+        "rows",
+        (F.col("rows") - F.col("_pairs")).alias("repeated_rows"),
+        F.coalesce("resent", F.lit(0)).cast("long").alias("resent"),
     )
 
 
@@ -233,10 +231,11 @@ def heavy_hitters(lines: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts come from one map-side-combined aggregation, so the shuffle holds
     at most one row per (map task, address) and the counts are exact.  The
-    line total is a single scalar taken first, then used as a literal bound.
+    counts are checkpointed once; the line total is their sum, applied as a
+    literal threshold, so the lines are scanned a single time.
     """
-    total = lines.where(ipf.first_ipv4("line").isNotNull()).count()
-    hits = count_ip_hits(lines)
+    hits = count_ip_hits(lines).checkpoint()
+    total = hits.agg(F.sum("count")).first()[0] or 0
     return hits.where(F.col("count") >= F.lit(share * total)).select("word", F.col("count").alias("est_count"))
 
 

@@ -267,14 +267,17 @@ def race_report(trials: DataFrame, instances: DataFrame, confidence: float = 0.9
 
 def compare_experiments(report: DataFrame, holdout: DataFrame, baseline_id: int | None = None) -> DataFrame:
     """Winner's mean held-out cost against a baseline experiment's."""
+    # One row per experiment, checkpointed so the baseline lookup below and
+    # the result share one computation of the race pipeline.
     means = (
         report.select(EXP, F.col("winner_id").alias(CFG))
         .join(holdout, [EXP, CFG], "left")
         .groupBy(EXP)
         .agg(F.avg("cost").alias("mean"))
+        .checkpoint()
     )
     if baseline_id is None:
-        baseline_id = report.agg(F.min(EXP)).first()[0]
+        baseline_id = means.agg(F.min(EXP)).first()[0]
     row = means.where(F.col(EXP) == F.lit(baseline_id)).select("mean").first()
     base = F.lit(row[0] if row else None).cast("double")
     return means.select(
