@@ -110,8 +110,13 @@ def late_lines(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
     running maximum is computed per (file, block of line numbers) and then
     across blocks, so one very large file is still spread over many tasks.
     """
-    timed = timed_fields(lines.dropDuplicates(["source", "line_no"]), ["source", "line_no"]).where(
-        F.col("time").isNotNull()
+    # Rows sharing (file, line number) are copies, so duplicates are dropped
+    # after the projection, shuffling three small columns instead of lines.
+    timed = (
+        timed_fields(lines, ["source", "line_no"])
+        .where(F.col("time").isNotNull())
+        .select("source", "line_no", "time")
+        .dropDuplicates(["source", "line_no"])
     )
     timed = timed.select("source", "line_no", "time", tf.ntz_micros("time").alias("t_us"))
     prior = running_aggregate(
@@ -197,23 +202,30 @@ def top_talkers(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def address_file_spread(lines: DataFrame) -> DataFrame:
-    """Per address: lines, distinct files and input sets, first and last written time."""
+    """Per address: lines, distinct files and input sets, first and last written time.
+
+    Lines are first reduced to one row per (address, file, input set), with
+    map-side combining, so the distinct counts run on that much smaller table.
+    """
     base = with_first_ip(lines, "word").where(F.col("word").isNotNull())
     fields = base.select(
         "word", "source", "instance", tf.delimited_fields("line").alias("_f"), tf.is_blank("line").alias("_blank")
     )
-    fields = fields.select(
+    timed = fields.select(
         "word",
         "source",
         "instance",
         F.when(~F.col("_blank"), tf.log_time("_f._c3", "_f._c4")).alias("time"),
     )
-    return fields.groupBy("word").agg(
-        F.count(F.lit(1)).alias("lines"),
+    per_file = timed.groupBy("word", "source", "instance").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("time").alias("_lo"), F.max("time").alias("_hi")
+    )
+    return per_file.groupBy("word").agg(
+        F.sum("_n").alias("lines"),
         F.countDistinct("source").alias("files"),
         F.countDistinct("instance").alias("input_sets"),
-        F.min("time").alias("first_seen"),
-        F.max("time").alias("last_seen"),
+        F.min("_lo").alias("first_seen"),
+        F.max("_hi").alias("last_seen"),
     )
 
 

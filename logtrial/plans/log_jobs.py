@@ -8,11 +8,14 @@ back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtrial.functions import ip as ipf
+from logtrial.functions import text as tf
 from logtrial.operators import logs, words
 from logtrial.sources import sinks
 from logtrial.sources.tables import (
@@ -69,13 +72,16 @@ def run_ip_traffic(
     """Count lines per first address once, then export descriptions and upsert.
 
     The counts are written first and both outputs read that table, so the
-    lines are scanned and shuffled a single time.
+    lines are scanned and shuffled a single time.  The two outputs do not
+    depend on each other and are submitted as concurrent Spark jobs.
     """
     counts_path = f"{out_dir}/counts"
     logs.count_ip_hits(lines).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
-    csv_path = sinks.write_csv(describe_addresses(counts, on_invalid), f"{out_dir}/ip_dataset")
-    store_path = sinks.write_upsert(stored, counts, ["word"], f"{out_dir}/store")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        csv_job = pool.submit(sinks.write_csv, describe_addresses(counts, on_invalid), f"{out_dir}/ip_dataset")
+        store_job = pool.submit(sinks.write_upsert, stored, counts, ["word"], f"{out_dir}/store")
+        csv_path, store_path = csv_job.result(), store_job.result()
     return {"counts": counts_path, "ip_dataset": csv_path, "store": store_path}
 
 
@@ -312,3 +318,68 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return words.top_words(corpus(spark, data_dir), k)
+
+
+def count_ip_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per first address over every file of every input set (no writes)."""
+    return logs.count_ip_hits(access_lines(spark, data_dir))
+
+
+def filter_has_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows that carry an IPv4-looking address."""
+    lines = access_lines(spark, data_dir)
+    return lines.where(ipf.first_ipv4("line").isNotNull())
+
+
+def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per single-space token of each text line, empty pieces kept."""
+    lines = read_table(spark, data_dir, CORPUS_LINES)
+    return lines.select("source", "line_no", F.posexplode(tf.raw_tokens("line")).alias("position", "token"))
+
+
+def filter_empty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of the text lines without the empty pieces."""
+    return tokenize(spark, data_dir).where(F.col("token") != "")
+
+
+def lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-empty tokens with their full Unicode lower-case form."""
+    toks = filter_empty_tokens(spark, data_dir).select("token").distinct()
+    return toks.select("token", tf.lowercase("token").alias("lower"))
+
+
+def split_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Third delimited field of each log line and its text before the first tab."""
+    fields = logs.delimited_log(access_lines(spark, data_dir))
+    return fields.select(F.col("_c2").alias("field"), tf.split_item("_c2").alias("item"))
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted addresses with the columns renamed and reordered as the store keeps them."""
+    counts = ip_counts(spark, data_dir)
+    return counts.withColumnsRenamed({"word": "ip"}).select("count", "ip")
+
+
+def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The description struct of each counted address lifted to seven columns."""
+    return ip_info(spark, data_dir).select("info.*")
+
+
+def _address_attribute(spark: SparkSession, data_dir: str, name: str, fn) -> DataFrame:
+    return ip_counts(spark, data_dir).select("word", fn("word").alias(name))
+
+
+def ip_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _address_attribute(spark, data_dir, "network", ipf.ip_network)
+
+
+def ip_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _address_attribute(spark, data_dir, "broadcast", ipf.ip_broadcast)
+
+
+def ip_network_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _address_attribute(spark, data_dir, "network_address", ipf.ip_network_address)
+
+
+def ip_netmask(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _address_attribute(spark, data_dir, "netmask", ipf.ip_netmask)

@@ -50,6 +50,9 @@ QUERY_SQL = {
     "instance_difficulty": "input_set_relative_cost.sql",
     "elapsed_seconds": "trial_seconds.sql",
     "effective_settings": "settings_with_defaults.sql",
+    "count_ip_hits": "lines_per_first_address_all_files.sql",
+    "filter_has_ip": "addressed_lines.sql",
+    "flatten_struct": "address_descriptions.sql",
 }
 
 
