@@ -236,10 +236,15 @@ def winners(scores: DataFrame) -> DataFrame:
 
 
 def race_report(trials: DataFrame, instances: DataFrame, confidence: float = 0.95, min_instances: int = 5) -> DataFrame:
-    """One summary row per experiment: test, survivors, winner, held-out mean."""
-    tc = training_cells(trials, instances)
+    """One summary row per experiment: test, survivors, winner, held-out mean.
+
+    The cells and the scores feed several branches, so each is checkpointed
+    once (a reliable copy in the checkpoint folder) instead of being
+    recomputed from the trials by every branch.
+    """
+    tc = training_cells(trials, instances).checkpoint()
     ranked = rank_cells(common_cells(tc))
-    scores = score_configurations(ranked)
+    scores = score_configurations(ranked).checkpoint()
     tests = friedman_test(scores, confidence, min_instances)
     alive = race_survivors(scores, tests, confidence).groupBy(EXP).agg(
         F.sum(F.col("alive").cast("int")).cast("int").alias("survivors")
