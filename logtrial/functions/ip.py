@@ -7,6 +7,7 @@ returned as text, the way the log job exports them.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -236,3 +237,39 @@ def cidr_columns(value: Column | str) -> dict[str, Column]:
         "broadcast": F.when(ok, long_to_ipv4(n.bitwiseOR(host))),
         "netmask": F.when(ok, long_to_ipv4(mask)),
     }
+
+
+NETWORK_SCHEMA = "version string, network string, network_address string, broadcast string, netmask string"
+
+
+def _describe_network(text):
+    import ipaddress
+
+    if text is None:
+        return (None, None, None, None, None)
+    try:
+        net = ipaddress.ip_network(text, strict=True)
+    except ValueError:
+        return (None, None, None, None, None)
+    return (
+        str(net.version),
+        str(net),
+        str(net.network_address),
+        str(net.broadcast_address),
+        str(net.netmask),
+    )
+
+
+def any_network(value: Column | str) -> Column:
+    """Canonical network attributes of IPv4 or IPv6 text, with or without a prefix.
+
+    IPv6 needs canonical compression ('2001:DB8:0::1' is '2001:db8::1/128'),
+    which Spark has no expression for, so this is a Pandas UDF; apply it to
+    distinct values.  Text with host bits set under its prefix gives nulls.
+    """
+    @F.pandas_udf(NETWORK_SCHEMA)
+    def describe(values: pd.Series) -> pd.DataFrame:
+        rows = [_describe_network(v) for v in values]
+        return pd.DataFrame(rows, columns=["version", "network", "network_address", "broadcast", "netmask"])
+
+    return describe(_c(value))

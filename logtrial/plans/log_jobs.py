@@ -383,3 +383,9 @@ def ip_network_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_netmask(spark: SparkSession, data_dir: str) -> DataFrame:
     return _address_attribute(spark, data_dir, "netmask", ipf.ip_netmask)
+
+
+def ip_network_any(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network attributes of every distinct address-field value, IPv4 or IPv6, CIDR or bare."""
+    values = field3_values(spark, data_dir)
+    return values.select("value", ipf.any_network("value").alias("n")).select("value", "n.*")

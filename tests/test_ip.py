@@ -97,3 +97,12 @@ def test_versions_against_python(spark):
             return None
 
     assert one_column(spark, values, ipf.ip_version) == [py(v) for v in values]
+
+
+def test_any_network_handles_ipv6_and_prefixes(spark):
+    df = spark.createDataFrame([("2001:DB8:0::1",), ("10.1.0.0/16",), ("10.1.2.3/16",), ("fd00::/8",), ("-",)], "v string")
+    rows = {r.v: r for r in df.select("v", ipf.any_network("v").alias("n")).select("v", "n.*").collect()}
+    assert rows["2001:DB8:0::1"].network == "2001:db8::1/128" and rows["2001:DB8:0::1"].version == "6"
+    assert rows["10.1.0.0/16"].broadcast == "10.1.255.255" and rows["10.1.0.0/16"].netmask == "255.255.0.0"
+    assert rows["10.1.2.3/16"].network is None and rows["-"].version is None
+    assert rows["fd00::/8"].network_address == "fd00::"
