@@ -212,31 +212,40 @@ def strict_ip_info(word: Column | str) -> Column:
     )
 
 
-def cidr_columns(value: Column | str) -> dict[str, Column]:
-    """Prefix, network, network address, broadcast and mask of 'a.b.c.d[/p]' text.
+def with_cidr_columns(df, value: str = "value"):
+    """Add prefix, network, network address, broadcast and mask of 'a.b.c.d[/p]' text.
 
-    Returns an empty prefix (null) for text that is not of that shape.  A value
-    with host bits set under its prefix keeps its prefix but gets null for the
-    four network fields.
+    ``prefix`` is null for text that is not of that shape (or has p > 32).  A
+    value with host bits set under its prefix keeps its prefix but gets null
+    for the four network fields.  The address number, mask and host mask are
+    computed in separate projections, so each is evaluated once per row.
     """
-    v = _c(value)
+    v = F.col(value)
     shaped = v.rlike(IPV4_CIDR_PATTERN)
-    addr = F.split(v, "/").getItem(0)
     p_text = F.regexp_extract(v, r"/([0-9]{1,2})$", 1)
     prefix = F.when(shaped, F.when(p_text == "", F.lit(32)).otherwise(p_text.cast("int")))
-    prefix = F.when(prefix.between(0, 32), prefix)
-    n = ipv4_to_long(addr)
-    mask = F.lit(_FULL + 1) - F.pow(F.lit(2.0), F.lit(32) - prefix).cast("long")
-    host = F.lit(_FULL) - mask
-    ok = prefix.isNotNull() & (n.bitwiseAND(host) == 0)
-    net = n.bitwiseAND(mask)
-    return {
-        "prefix": prefix,
-        "network": F.when(ok, F.concat(long_to_ipv4(net), F.lit("/"), prefix.cast("string"))),
-        "network_address": F.when(ok, long_to_ipv4(net)),
-        "broadcast": F.when(ok, long_to_ipv4(n.bitwiseOR(host))),
-        "netmask": F.when(ok, long_to_ipv4(mask)),
-    }
+    step1 = df.withColumns(
+        {
+            "prefix": F.when(prefix.between(0, 32), prefix),
+            "_n": ipv4_to_long(F.split(v, "/").getItem(0)),
+        }
+    )
+    mask = F.lit(_FULL + 1) - F.pow(F.lit(2.0), F.lit(32) - F.col("prefix")).cast("long")
+    step2 = step1.withColumn("_mask", mask)
+    host = F.lit(_FULL) - F.col("_mask")
+    step3 = step2.withColumns(
+        {"_host": host, "_ok": F.col("prefix").isNotNull() & (F.col("_n").bitwiseAND(host) == 0)}
+    )
+    ok, n = F.col("_ok"), F.col("_n")
+    net = n.bitwiseAND(F.col("_mask"))
+    return step3.withColumns(
+        {
+            "network": F.when(ok, F.concat(long_to_ipv4(net), F.lit("/"), F.col("prefix").cast("string"))),
+            "network_address": F.when(ok, long_to_ipv4(net)),
+            "broadcast": F.when(ok, long_to_ipv4(n.bitwiseOR(F.col("_host")))),
+            "netmask": F.when(ok, long_to_ipv4(F.col("_mask"))),
+        }
+    ).drop("_n", "_mask", "_host", "_ok")
 
 
 NETWORK_SCHEMA = "version string, network string, network_address string, broadcast string, netmask string"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logtrial.functions import ip as ipf
 from logtrial.functions import text as tf
-from logtrial.operators.scan import running_aggregate, top_k
+from logtrial.operators.scan import fence, running_aggregate, top_k
 
 
 def visible_files(lines: DataFrame) -> DataFrame:
@@ -36,14 +36,22 @@ def with_first_ip(lines: DataFrame, name: str = "ip") -> DataFrame:
     return lines.withColumn(name, ipf.first_ipv4("line"))
 
 
-def drop_unaddressed(counts: DataFrame) -> DataFrame:
-    """Drop the null-address group from per-address counts.
+def drop_null_groups(grouped: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the groups whose key has a null, after the aggregation.
 
-    The test also reads ``count``, so Catalyst keeps it above the aggregate:
-    a plain ``word IS NOT NULL`` would be pushed below it and make every line
-    run the address pattern twice.
+    Written without :func:`fence`, the ``IS NOT NULL`` test would be pushed
+    below the aggregate and through the projection computing the key,
+    re-running the key's regex or parser for every input line.
     """
-    return counts.where(F.when(F.col("word").isNotNull(), F.col("count") > 0).otherwise(F.lit(False)))
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return fence(grouped).where(present)
+
+
+def drop_unaddressed(counts: DataFrame) -> DataFrame:
+    """Drop the null-address group from ``(word, count)`` rows."""
+    return drop_null_groups(counts, ["word"])
 
 
 def count_ip_hits(lines: DataFrame) -> DataFrame:
@@ -58,10 +66,15 @@ def count_ip_hits(lines: DataFrame) -> DataFrame:
 
 
 def delimited_log(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Headerless space-delimited read of non-blank lines: ``_c0`` .. ``_c4``."""
+    """Headerless space-delimited read of non-blank lines: ``_c0`` .. ``_c4``.
+
+    The fields pass through :func:`fence`, so later filters on them run on
+    the parsed rows and the field parser runs once per line.
+    """
     keep = keep or []
-    parsed = lines.where(~tf.is_blank("line")).select(*keep, tf.delimited_fields("line").alias("_f"))
-    return parsed.select(*keep, *[F.col(f"_f.{c}").alias(c) for c in tf.DELIMITED_FIELDS])
+    nonblank = lines.where(~tf.is_blank("line"))
+    parsed = nonblank.select(*keep, tf.delimited_fields("line").alias("_f"))
+    return fence(parsed.select(*keep, *[F.col(f"_f.{c}").alias(c) for c in tf.DELIMITED_FIELDS]))
 
 
 def project_log_fields(fields: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -95,12 +108,12 @@ def hourly_address_traffic(lines: DataFrame) -> DataFrame:
     """Lines per valid address and written hour: ``(ip, hour, lines)``."""
     rows = timed_fields(lines, [])
     ip = tf.split_item("_c2")
-    return (
-        rows.select(ip.alias("ip"), F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour"))
-        .where(ipf.ip_is_valid("ip") & F.col("hour").isNotNull())
-        .groupBy("ip", "hour")
-        .agg(F.count(F.lit(1)).alias("lines"))
+    keyed = rows.select(
+        F.when(ipf.ip_is_valid(ip), ip).alias("ip"),
+        F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour"),
     )
+    counts = keyed.groupBy("ip", "hour").agg(F.count(F.lit(1)).alias("lines"))
+    return drop_null_groups(counts, ["ip", "hour"])
 
 
 def late_lines(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
@@ -112,13 +125,15 @@ def late_lines(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
     """
     # Rows sharing (file, line number) are copies, so duplicates are dropped
     # after the projection, shuffling three small columns instead of lines.
-    timed = (
-        timed_fields(lines, ["source", "line_no"])
-        .where(F.col("time").isNotNull())
-        .select("source", "line_no", "time")
-        .dropDuplicates(["source", "line_no"])
+    # Lines without a valid time stay in with a null time: the running
+    # maximum ignores them and the final comparison drops them.  Filtering
+    # them early would copy the field parser into a pushed-down filter.
+    timed = timed_fields(lines, ["source", "line_no"]).select("source", "line_no", "time").dropDuplicates(
+        ["source", "line_no"]
     )
-    timed = timed.select("source", "line_no", "time", tf.ntz_micros("time").alias("t_us"))
+    # Both branches of the running maximum read this table; checkpointing the
+    # three small columns parses each line once instead of once per branch.
+    timed = timed.select("source", "line_no", "time", tf.ntz_micros("time").alias("t_us")).checkpoint()
     prior = running_aggregate(
         timed, ["source"], "line_no", "t_us", "max", inclusive=False, bucket_size=bucket_lines, out="prior_us"
     )
@@ -207,18 +222,24 @@ def address_file_spread(lines: DataFrame) -> DataFrame:
     Lines are first reduced to one row per (address, file, input set), with
     map-side combining, so the distinct counts run on that much smaller table.
     """
-    base = with_first_ip(lines, "word").where(F.col("word").isNotNull())
-    fields = base.select(
-        "word", "source", "instance", tf.delimited_fields("line").alias("_f"), tf.is_blank("line").alias("_blank")
+    parsed = lines.select(
+        "source",
+        "instance",
+        ipf.first_ipv4("line").alias("word"),
+        tf.is_blank("line").alias("_blank"),
+        tf.delimited_fields("line").alias("_f"),
     )
-    timed = fields.select(
+    timed = parsed.select(
         "word",
         "source",
         "instance",
         F.when(~F.col("_blank"), tf.log_time("_f._c3", "_f._c4")).alias("time"),
     )
-    per_file = timed.groupBy("word", "source", "instance").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("time").alias("_lo"), F.max("time").alias("_hi")
+    per_file = drop_null_groups(
+        timed.groupBy("word", "source", "instance").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("time").alias("_lo"), F.max("time").alias("_hi")
+        ),
+        ["word"],
     )
     return per_file.groupBy("word").agg(
         F.sum("_n").alias("lines"),

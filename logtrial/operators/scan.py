@@ -82,3 +82,15 @@ def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int, ran
     # Global top-k: a sorted limit takes the k best of each partition first.
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, re-emitted through a one-row-per-row ``inline`` generator.
+
+    Catalyst pushes a filter below projections and aggregates by inlining the
+    expressions it references, so a filter on a parsed or aggregated column
+    can end up re-running an expensive parser or regex on every input line.
+    A filter on a generator's output is never pushed below the generator, so
+    filters written after ``fence`` run on exactly these rows.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -124,10 +124,16 @@ def ip_is_private(spark: SparkSession, data_dir: str) -> DataFrame:
     return ip_counts(spark, data_dir).select("word", ipf.ip_is_private("word").alias("is_private"))
 
 
+def field3_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per distinct address-field value (third field before its tab), as ``_n``."""
+    rows = logs.log_rows(access_lines(spark, data_dir))
+    groups = rows.groupBy(F.col("ip").alias("value")).agg(F.count(F.lit(1)).alias("_n"))
+    return logs.drop_null_groups(groups, ["value"])
+
+
 def field3_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct address-field values (third field before its tab)."""
-    rows = logs.log_rows(access_lines(spark, data_dir))
-    return rows.select(F.col("ip").alias("value")).where(F.col("value").isNotNull()).distinct()
+    return field3_counts(spark, data_dir).select("value")
 
 
 def ip_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,17 +142,9 @@ def ip_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_network_cidr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network attributes of address-field values of the form a.b.c.d[/p]."""
-    values = field3_values(spark, data_dir)
-    cols = ipf.cidr_columns("value")
-    shaped = values.where(cols["prefix"].isNotNull())
-    return shaped.select(
-        "value",
-        cols["prefix"].alias("prefix"),
-        cols["network"].alias("network"),
-        cols["network_address"].alias("network_address"),
-        cols["broadcast"].alias("broadcast"),
-        cols["netmask"].alias("netmask"),
-    )
+    described = ipf.with_cidr_columns(field3_values(spark, data_dir), "value")
+    kept = logs.drop_null_groups(described, ["prefix"])
+    return kept.select("value", "prefix", "network", "network_address", "broadcast", "netmask")
 
 
 def first_ipv4(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,8 +62,7 @@ def test_cidr_columns_against_python(spark):
             n &= (2**32 - 1) ^ ((1 << (32 - p)) - 1)
         values.append(f"{ipaddress.ip_address(n)}/{p}")
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    cols = ipf.cidr_columns("v")
-    rows = df.select("v", *[cols[k].alias(k) for k in ("prefix", "network", "network_address", "broadcast", "netmask")]).collect()
+    rows = ipf.with_cidr_columns(df, "v").collect()
     for r in rows:
         v = r["v"]
         try:

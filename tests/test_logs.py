@@ -115,3 +115,21 @@ def test_flagship_plan_has_one_shuffle_and_no_python(spark, sf001):
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
     assert ipf.FIRST_IPV4_PATTERN in plan
+
+
+def test_parser_and_regex_run_once_per_line(spark, sf001):
+    # Each expensive expression must appear once in the physical plan; a
+    # pushed-down filter that copies it would make every line run it again.
+    # Late lines parse before a checkpoint, so their final plan has no parser.
+    checks = [
+        (log_jobs.hourly_address_traffic, "from_csv(", 1),
+        (log_jobs.late_lines, "from_csv(", 0),
+        (log_jobs.ip_network_cidr, "from_csv(", 1),
+        (log_jobs.address_file_spread, "from_csv(", 1),
+        (log_jobs.ip_traffic_job, "from_csv(", 0),
+        (log_jobs.count_ip_hits, ipf.FIRST_IPV4_PATTERN, 1),
+        (log_jobs.top_talkers, ipf.FIRST_IPV4_PATTERN, 1),
+    ]
+    for fn, needle, times in checks:
+        plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count(needle) == times, (fn.__name__, plan.count(needle))
