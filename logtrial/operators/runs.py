@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtrial.functions import text as tf
+from logtrial.operators.scan import fence
 
 # Cost of a failed run, so that it ranks behind every real run time.
 FAILURE_COST = 100000000.0
@@ -106,7 +107,8 @@ def penalized_cost(status: Column | str, seconds: Column | str) -> Column:
 def classify_lines(run_log: DataFrame) -> DataFrame:
     """Attach the parsed record ``_r`` and ``reason`` (null for a loadable line)."""
     keys = F.json_object_keys("line")
-    parsed = run_log.select("*", F.from_json("line", RECORD_SCHEMA).alias("_r"), keys.alias("_keys"))
+    # Fenced so that filters on the parsed record do not re-parse the line.
+    parsed = fence(run_log.select("*", F.from_json("line", RECORD_SCHEMA).alias("_r"), keys.alias("_keys")))
     reason = (
         F.when(tf.is_blank("line"), F.lit("empty"))
         .when(F.col("_keys").isNull(), F.lit("malformed"))
