@@ -3,15 +3,20 @@
 Each configuration becomes one feature row: integer and real settings as
 numbers (the memory value without its 'G'), categorical settings one-hot
 encoded; a setting that is unset or not parseable takes its domain default.
-The label is the configuration's mean successful training cost.  Training and
-scoring are Spark ML jobs, so they scale with the number of configurations.
+Run times differ mostly between experiments (different jobs and inputs), so
+the label is a configuration's mean successful training cost relative to its
+experiment's mean, and a prediction is scaled back by that mean.  Training
+and scoring are Spark ML jobs, so they scale with the number of
+configurations.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,33 +67,66 @@ def config_costs(trials: DataFrame) -> DataFrame:
     return ok.groupBy(EXP, CFG).agg(F.avg("cost").alias("mean_cost"), F.count(F.lit(1)).alias("n_trials"))
 
 
-def fit_cost_model(train: DataFrame, numeric: list[str], categorical: list[str]) -> PipelineModel:
-    """Linear model of ``mean_cost`` on the setting features."""
+# Ridge penalties tried; the one with the lowest validation error is used.
+REG_GRID = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
+
+
+def fit_cost_model(train: DataFrame, numeric: list[str], categorical: list[str], label: str = "rel") -> PipelineModel:
+    """Ridge regression of ``label`` on the setting features.
+
+    The penalty is chosen on a held-back quarter of the training rows, so a
+    setting space with little signal shrinks towards the mean instead of
+    overfitting the one-hot columns.
+    """
     idx = [f"{c}_idx" for c in categorical]
     vec = [f"{c}_vec" for c in categorical]
-    stages = [
-        StringIndexer(inputCols=categorical, outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-        VectorAssembler(inputCols=numeric + vec, outputCol="features", handleInvalid="keep"),
-        LinearRegression(featuresCol="features", labelCol="mean_cost", regParam=0.01, elasticNetParam=0.0),
-    ]
-    return Pipeline(stages=stages).fit(train)
+    lr = LinearRegression(featuresCol="features", labelCol=label, elasticNetParam=0.0, standardization=True)
+    pipeline = Pipeline(
+        stages=[
+            StringIndexer(inputCols=categorical, outputCols=idx, handleInvalid="keep"),
+            OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
+            VectorAssembler(inputCols=numeric + vec, outputCol="features", handleInvalid="keep"),
+            lr,
+        ]
+    )
+    grid = ParamGridBuilder().addGrid(lr.regParam, REG_GRID).build()
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=RegressionEvaluator(labelCol=label, metricName="rmse"),
+        trainRatio=0.75,
+        seed=7,
+    )
+    return search.fit(train).bestModel
+
+
+def with_relative_cost(costs: DataFrame) -> DataFrame:
+    """Add the experiment's mean configuration cost and each cost relative to it."""
+    exp_mean = costs.groupBy(EXP).agg(F.avg("mean_cost").alias("exp_mean"))
+    return costs.join(exp_mean, EXP).withColumn("rel", F.col("mean_cost") / F.col("exp_mean"))
+
+
+def predict(model: PipelineModel, feats: DataFrame, exp_mean: DataFrame) -> DataFrame:
+    """Predicted cost = experiment mean x predicted relative cost."""
+    scored = model.transform(feats.join(exp_mean, EXP, "left"))
+    return scored.withColumn("predicted_cost", F.col("prediction") * F.col("exp_mean"))
 
 
 def cost_model(trials: DataFrame, configs: DataFrame, domains: DataFrame) -> DataFrame:
     """Predicted mean cost for every configuration, tested or not.
 
-    ``observed`` is the measured mean successful cost where there is one.
+    ``observed`` is the measured mean successful cost where there is one;
+    configurations of experiments with no successful trial get no prediction.
     """
     feats, numeric, categorical = setting_features(configs, domains)
-    costs = config_costs(trials)
-    train = feats.join(costs, [EXP, CFG])
-    model = fit_cost_model(train, numeric, categorical)
-    scored = model.transform(feats.join(costs, [EXP, CFG], "left"))
+    costs = with_relative_cost(config_costs(trials))
+    model = fit_cost_model(feats.join(costs, [EXP, CFG]), numeric, categorical)
+    exp_mean = costs.select(EXP, "exp_mean").distinct()
+    scored = predict(model, feats.join(costs.select(EXP, CFG, "mean_cost"), [EXP, CFG], "left"), exp_mean)
     return scored.select(
         EXP,
         CFG,
         F.col("mean_cost").isNotNull().alias("tested"),
         F.col("mean_cost").alias("observed"),
-        F.col("prediction").alias("predicted_cost"),
+        "predicted_cost",
     )

@@ -52,3 +52,12 @@ def test_delimited_reader_and_counts_from_files(spark):
     lines = files.read_text_with_source(spark, d)
     counts = {r.word: r["count"] for r in logs.count_ip_hits(logs.txt_files(lines)).collect()}
     assert counts == {"44.1.2.3": 1, "10.0.0.1": 1, "8.8.8.8": 1, "1.2.3.4": 1}
+
+
+def test_empty_folder_gives_no_rows(spark):
+    from logtrial.operators import words
+
+    d = tempfile.mkdtemp(prefix="files-empty-")
+    lines = files.read_text_with_source(spark, d)
+    assert words.count_words(lines).count() == 0
+    assert logs.count_ip_hits(lines).count() == 0

@@ -133,3 +133,19 @@ def test_parser_and_regex_run_once_per_line(spark, sf001):
     for fn, needle, times in checks:
         plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert plan.count(needle) == times, (fn.__name__, plan.count(needle))
+
+
+def test_flagship_counts_only_chosen_sets(spark, sf001):
+    import re
+
+    pat = re.compile(r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}")
+    chosen = ["train_01", "test_02"]
+    want = Counter()
+    for inst, source, _, line in table(spark, sf001):
+        if inst in chosen and source.endswith(".txt") and not source.startswith(("_", ".")):
+            m = pat.search(line)
+            if m:
+                want[m.group(0)] += 1
+    got = {r.word: r["count"] for r in log_jobs.ip_traffic_job(spark, sf001, chosen).collect()}
+    assert got == dict(want)
+    assert {r.word: r["count"] for r in log_jobs.ip_counts(spark, sf001, ["no_such_set"]).collect()} == {}
