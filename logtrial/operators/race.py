@@ -156,6 +156,7 @@ def best_so_far(c: DataFrame) -> DataFrame:
     At step ``s`` the candidates are the configurations with a cell on each of
     the first ``s`` instances; ranks and rank sums are taken among them, and
     the leader has the lowest rank sum, then lowest mean cost, then lowest id.
+    A step at which no configuration is complete has no leader and no row.
     Each cell is replicated only for the steps where its configuration is
     still complete, so the work per configuration is bounded by its instances.
     """
@@ -181,16 +182,13 @@ def best_so_far(c: DataFrame) -> DataFrame:
         F.min(F.struct("rank_sum", "mean_cost", CFG)).alias("_b"),
         F.count(F.lit(1)).cast("int").alias("alive"),
     )
-    return (
-        steps.join(leaders.withColumnRenamed("at", "step"), [EXP, "step"], "left")
-        .select(
-            EXP,
-            "step",
-            INST,
-            F.coalesce("alive", F.lit(0)).cast("int").alias("alive"),
-            F.col(f"_b.{CFG}").alias("best_id"),
-            F.col("_b.mean_cost").alias("mean_best"),
-        )
+    return steps.join(leaders.withColumnRenamed("at", "step"), [EXP, "step"]).select(
+        EXP,
+        "step",
+        INST,
+        F.col("alive").cast("int").alias("alive"),
+        F.col(f"_b.{CFG}").alias("best_id"),
+        F.col("_b.mean_cost").alias("mean_best"),
     )
 
 

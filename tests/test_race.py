@@ -104,7 +104,6 @@ def brute_best_so_far(matrix):
     for s in steps:
         alive = [c for c, v in matrix.items() if all(i in v for i in steps[: steps.index(s) + 1])]
         if not alive:
-            out.append((s, 0, None, None))
             continue
         rs = {c: 0.0 for c in alive}
         for i in steps[: steps.index(s) + 1]:
