@@ -33,6 +33,7 @@ def select_instances(lines: DataFrame, names: list[str] | None) -> DataFrame:
 
 
 def with_first_ip(lines: DataFrame, name: str = "ip") -> DataFrame:
+    """Add the first IPv4-looking text of each line (null when there is none)."""
     return lines.withColumn(name, ipf.first_ipv4("line"))
 
 

@@ -375,72 +375,75 @@ def run_time_quantiles(trials: DataFrame, accuracy: int = 10000) -> DataFrame:
     return ok.groupBy(EXP).agg(q.alias("_q")).select(EXP, F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-REPLAY_SCHEMA = (
-    "experiment_id long, step int, instance_id long, alive int, discarded int, "
-    "t double, rejected boolean, best_id long, mean_best double"
-)
-
-
-def _replay_group(pdf, confidence: float, min_instances: int):
-    import numpy as np
-    import pandas as pd
-
-    exp = pdf[EXP].iloc[0]
-    matrix = pdf.pivot_table(index=CFG, columns=INST, values="cost", aggfunc="mean")
-    order = sorted(matrix.columns)
-    alive = list(matrix.index)
-    crit: dict[int, float] = {}
-    tq: dict[int, float] = {}
-    rows = []
-    for s, inst in enumerate(order, start=1):
-        col = matrix[inst]
-        before = [c for c in alive if not np.isnan(col.get(c, np.nan))]
-        alive = before
-        if not alive:
-            rows.append((exp, s, inst, 0, 0, None, False, None, None))
-            continue
-        sub = matrix.loc[alive, order[:s]].to_numpy(dtype=float)
-        ranks = pd.DataFrame(sub).rank(axis=0, method="average").to_numpy()
-        rsum = ranks.sum(axis=1)
-        mean = sub.mean(axis=1)
-        k, n = len(alive), s
-        t_stat, rejected, dropped = None, False, 0
-        if k >= 2:
-            a, b = float((ranks**2).sum()), float((rsum**2).sum())
-            den = a - n * k * (k + 1) ** 2 / 4.0
-            if den != 0:
-                t_stat = (k - 1) * (b - n * n * k * (k + 1) ** 2 / 4.0) / den
-            if n >= min_instances and t_stat is not None:
-                if k - 1 not in crit:
-                    crit[k - 1] = stats.chi2_ppf(confidence, k - 1)
-                rejected = t_stat > crit[k - 1]
-            d = (n - 1) * (k - 1)
-            spread = n * a - b
-            if rejected and d > 0 and spread > 0:
-                if d not in tq:
-                    tq[d] = stats.t_ppf(1 - (1 - confidence) / 2, d)
-                gap = tq[d] * np.sqrt(2.0 * spread / d)
-                keep = (rsum - rsum.min()) <= gap
-                dropped = int((~keep).sum())
-                alive = [c for c, kp in zip(alive, keep) if kp]
-                rsum, mean = rsum[keep], mean[keep]
-        best = min(zip(rsum, mean, alive))
-        rows.append((exp, s, inst, len(alive), dropped, t_stat, bool(rejected), best[2], float(best[1])))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in REPLAY_SCHEMA.split(", ")])
-
-
 def race_replay(c: DataFrame, confidence: float = 0.95, min_instances: int = 5) -> DataFrame:
-    """Replay racing over recorded cells, one experiment per group.
-
-    Instances are taken in ``instance_id`` order.  A configuration stays in the
-    race while it has a cell on each instance so far; from ``min_instances`` on,
-    a rejecting Friedman test over the survivors drops those whose rank sum
-    trails the best by more than the allowed gap.  Each step depends on the
-    survivors of the one before, so the loop runs per experiment in pandas;
-    one experiment's cells are bounded by its tuning budget.
+    """Replay racing over recorded cells: test, discard, continue with survivors.
+
+    Instances are taken in ``instance_id`` order within each experiment.  At
+    step ``s`` a configuration stays in the race only if it is still alive
+    and has a cell on the ``s``-th instance.  From ``min_instances`` on, a
+    rejecting Friedman test over the survivors' first ``s`` instances drops
+    those whose rank sum trails the best by more than the allowed gap (as in
+    :func:`race_survivors`).  One row per (experiment, step): survivors,
+    discarded count, statistic, decision, leader and its mean cost.
+
+    Each step depends on the survivors of the one before, so the driver loops
+    over step numbers (up to the longest experiment).  Every iteration is a
+    set of joins and windows over all experiments at once, and the small
+    alive set is checkpointed between iterations to keep the lineage short.
     """
-
-    def run(pdf):
-        return _replay_group(pdf, confidence, min_instances)
-
-    return c.select(EXP, CFG, INST, "cost").groupBy(EXP).applyInPandas(run, REPLAY_SCHEMA)
+    steps = (
+        c.select(EXP, INST)
+        .distinct()
+        .withColumn("step", F.dense_rank().over(Window.partitionBy(EXP).orderBy(INST)).cast("int"))
+    )
+    sc = c.join(steps, [EXP, INST]).select(EXP, CFG, INST, "step", "cost").checkpoint()
+    last_step = sc.agg(F.max("step")).first()[0] or 0
+    alive = sc.select(EXP, CFG).distinct()
+    rows = []
+    for s in range(1, last_step + 1):
+        alive = alive.join(sc.where(F.col("step") == s).select(EXP, CFG), [EXP, CFG], "left_semi")
+        upto = sc.where(F.col("step") <= s).join(alive, [EXP, CFG], "left_semi")
+        scores = score_configurations(rank_cells(upto, [EXP, "step"]))
+        tests = friedman_test(scores, confidence, min_instances)
+        verdict = race_survivors(scores, tests, confidence).checkpoint()
+        kept = verdict.where(F.col("alive"))
+        summary = verdict.groupBy(EXP).agg(
+            F.sum(F.col("alive").cast("int")).cast("int").alias("alive"),
+            F.sum((~F.col("alive")).cast("int")).cast("int").alias("discarded"),
+        )
+        leader = kept.groupBy(EXP).agg(F.min(F.struct("rank_sum", "mean_cost", CFG)).alias("_b"))
+        step_row = (
+            steps.where(F.col("step") == s)
+            .join(tests.select(EXP, "t", "rejected"), EXP, "left")
+            .join(summary, EXP, "left")
+            .join(leader, EXP, "left")
+            .select(
+                EXP,
+                "step",
+                INST,
+                F.coalesce("alive", F.lit(0)).cast("int").alias("alive"),
+                F.coalesce("discarded", F.lit(0)).cast("int").alias("discarded"),
+                "t",
+                F.coalesce("rejected", F.lit(False)).alias("rejected"),
+                F.col(f"_b.{CFG}").alias("best_id"),
+                F.col("_b.mean_cost").alias("mean_best"),
+            )
+        )
+        rows.append(step_row)
+        alive = kept.select(EXP, CFG)
+    if not rows:
+        return steps.select(
+            EXP,
+            "step",
+            INST,
+            F.lit(0).alias("alive"),
+            F.lit(0).alias("discarded"),
+            F.lit(None).cast("double").alias("t"),
+            F.lit(False).alias("rejected"),
+            F.lit(None).cast("long").alias("best_id"),
+            F.lit(None).cast("double").alias("mean_best"),
+        )
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out

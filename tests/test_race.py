@@ -174,3 +174,65 @@ def test_permutation_invariance_of_scores(spark):
     _, scores, tests = analyse(spark, m)
     assert {r.rank_sum for r in scores.collect()} == {12.0}
     assert by_exp(tests, "t")[8] == pytest.approx(0.0)
+
+
+def reference_replay(cells, confidence=0.95, min_instances=5):
+    """Plain-Python replay of one round of racing per step, for one experiment."""
+    insts = sorted({i for (_, i) in cells})
+    alive = sorted({c for (c, _) in cells})
+    out = []
+    for s, inst in enumerate(insts, start=1):
+        alive = [c for c in alive if (c, inst) in cells]
+        if not alive:
+            out.append((s, 0, 0, None, False, None))
+            continue
+        ranks = {c: 0.0 for c in alive}
+        sq = 0.0
+        for i in insts[:s]:
+            for c in alive:
+                x = cells[(c, i)]
+                r = 1 + sum(cells[(o, i)] < x for o in alive) + 0.5 * sum(cells[(o, i)] == x for o in alive if o != c)
+                ranks[c] += r
+                sq += r * r
+        mean = {c: sum(cells[(c, i)] for i in insts[:s]) / s for c in alive}
+        k, n = len(alive), s
+        t, rejected, dropped = None, False, 0
+        if k >= 2:
+            b = sum(v * v for v in ranks.values())
+            den = sq - n * k * (k + 1) ** 2 / 4
+            if den != 0:
+                t = (k - 1) * (b - n * n * k * (k + 1) ** 2 / 4) / den
+            if n >= min_instances and t is not None:
+                rejected = t > stats.chi2_ppf(confidence, k - 1)
+            d, spread = (n - 1) * (k - 1), n * sq - b
+            if rejected and d > 0 and spread > 0:
+                gap = stats.t_ppf(1 - (1 - confidence) / 2, d) * math.sqrt(2 * spread / d)
+                best = min(ranks.values())
+                keep = [c for c in alive if ranks[c] - best <= gap]
+                dropped = len(alive) - len(keep)
+                alive = keep
+        lead = min(alive, key=lambda c: (ranks[c], mean[c], c))
+        out.append((s, len(alive), dropped, t, bool(rejected), lead))
+    return out
+
+
+def test_race_replay_matches_reference(spark):
+    rnd = random.Random(17)
+    rows, want = [], {}
+    for e in range(8):
+        k, n = rnd.randint(2, 6), rnd.randint(3, 9)
+        cells = {}
+        for c in range(1, k + 1):
+            skill = rnd.random()
+            for i in range(1, n + 1):
+                if rnd.random() < 0.9 or c == 1:
+                    cells[(c, i)] = float(round(10 * skill + rnd.random() * 3, 1))
+        rows += [(e, c, i, x) for (c, i), x in cells.items()]
+        want[e] = reference_replay(cells)
+    got = race.race_replay(spark.createDataFrame(rows, SCHEMA)).collect()
+    for e, ref in want.items():
+        mine = sorted((r.step, r.alive, r.discarded, r.t, r.rejected, r.best_id) for r in got if r.experiment_id == e)
+        assert len(mine) == len(ref)
+        for m, w in zip(mine, ref):
+            assert m[:3] == w[:3] and m[4:] == w[4:], (e, m, w)
+            assert (m[3] is None and w[3] is None) or math.isclose(m[3], w[3], rel_tol=1e-9, abs_tol=1e-9)
