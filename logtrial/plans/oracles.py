@@ -53,6 +53,9 @@ QUERY_SQL = {
     "count_ip_hits": "lines_per_first_address_all_files.sql",
     "filter_has_ip": "addressed_lines.sql",
     "flatten_struct": "address_descriptions.sql",
+    "race_step_rows": "transcript_steps.sql",
+    "transcript_step_check": "transcript_rho_check.sql",
+    "render_flags": "launcher_flags.sql",
 }
 
 
