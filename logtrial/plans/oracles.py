@@ -56,6 +56,8 @@ QUERY_SQL = {
     "race_step_rows": "transcript_steps.sql",
     "transcript_step_check": "transcript_rho_check.sql",
     "render_flags": "launcher_flags.sql",
+    "race_elite_rows": "transcript_elites.sql",
+    "race_holdout_rows": "transcript_holdout.sql",
 }
 
 
