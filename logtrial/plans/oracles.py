@@ -58,6 +58,10 @@ QUERY_SQL = {
     "render_flags": "launcher_flags.sql",
     "race_elite_rows": "transcript_elites.sql",
     "race_holdout_rows": "transcript_holdout.sql",
+    "normalize_parameters": "normalized_settings_maps.sql",
+    "check_settings": "invalid_setting_values.sql",
+    "setting_effects": "setting_value_effects.sql",
+    "configuration_lineage": "elite_lineage.sql",
 }
 
 
