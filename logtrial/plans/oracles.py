@@ -62,6 +62,12 @@ QUERY_SQL = {
     "check_settings": "invalid_setting_values.sql",
     "setting_effects": "setting_value_effects.sql",
     "configuration_lineage": "elite_lineage.sql",
+    "run_log_quarantine": "bad_run_lines.sql",
+    "run_log_ingest": "typed_run_records.sql",
+    "filter_tuned_runs": "tuner_run_records.sql",
+    "penalized_cost": "run_costs.sql",
+    "run_date": "run_dates.sql",
+    "daily_run_files": "runs_per_day.sql",
 }
 
 
