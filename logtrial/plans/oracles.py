@@ -68,6 +68,15 @@ QUERY_SQL = {
     "penalized_cost": "run_costs.sql",
     "run_date": "run_dates.sql",
     "daily_run_files": "runs_per_day.sql",
+    "scan_delimited_log": "delimited_fields.sql",
+    "project_log_fields": "log_ip_time_rows.sql",
+    "log_ingest_job": "log_ip_time_rows.sql",
+    "count_by_key": "log_ip_totals.sql",
+    "log_rollup_job": "log_ip_totals.sql",
+    "split_item": "address_field_items.sql",
+    "hourly_address_traffic": "hourly_valid_address_lines.sql",
+    "late_lines": "late_written_lines.sql",
+    "address_file_spread": "address_spread.sql",
 }
 
 
