@@ -77,6 +77,10 @@ QUERY_SQL = {
     "hourly_address_traffic": "hourly_valid_address_lines.sql",
     "late_lines": "late_written_lines.sql",
     "address_file_spread": "address_spread.sql",
+    "tokenize": "line_tokens.sql",
+    "filter_empty_tokens": "nonempty_line_tokens.sql",
+    "failure_rates": "failure_rates_by_setting.sql",
+    "ip_network_cidr": "address_field_networks.sql",
 }
 
 
