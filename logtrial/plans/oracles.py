@@ -81,6 +81,7 @@ QUERY_SQL = {
     "filter_empty_tokens": "nonempty_line_tokens.sql",
     "failure_rates": "failure_rates_by_setting.sql",
     "ip_network_cidr": "address_field_networks.sql",
+    "best_so_far": "leaders_by_step.sql",
 }
 
 
