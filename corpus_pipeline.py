@@ -3,9 +3,10 @@
 Each stage works on all documents that the one before it kept:
 
 1. ``quality_rules`` drops junk by cutoffs learnt from labelled documents.
-2. ``near_duplicates`` keeps one document of each group of near copies.
-3. ``benchmark_passages`` drops documents that hold passages of test sets.
-4. ``sequences`` packs what is left into training sequences.
+2. ``repeated_lines`` drops lines that repeat an earlier line of the corpus.
+3. ``near_duplicates`` keeps one document of each group of near copies.
+4. ``benchmark_passages`` drops documents that hold passages of test sets.
+5. ``sequences`` packs what is left into training sequences.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtrial.llm import decontaminate, near_duplicates, packing, quality
+from logtrial.llm import decontaminate, near_duplicates, packing, quality, similar_lines
 from logtrial.llm.storage import stored
 from logtrial.llm.tokens import tokenizer_file
 from logtrial.sources.tables import read_table
@@ -24,6 +25,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return quality.keep_good(docs, read_table(spark, data_dir, "labels"))
 
 
+def repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents without repeated lines; one without any other line goes."""
+    return similar_lines.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the least id."""
     kept = near_duplicates.group_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
@@ -42,6 +48,7 @@ def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality_rules", quality_rules),
+    ("repeated_lines", repeated_lines),
     ("near_duplicates", near_copies),
     ("benchmark_passages", benchmark_passages),
     ("sequences", sequences),

@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtrial.llm import text_arrays as ta
-from logtrial.llm.components import connected_components
+from logtrial.llm.linking import bucket_members, link_members
 from logtrial.llm.storage import stored
 
 #: 24 bands of 4 ranks miss a pair of similarity 0.8 with a probability of 3 in a million.
@@ -141,43 +141,6 @@ def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> D
     return measured.where(100 * F.col("n_both") >= percent * F.col("n_either")).select("a", "b")
 
 
-def _links(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame | None:
-    """Components (node, component) over the confirmed links within all buckets.
-
-    ``members`` has bucket, size, doc and n_shingles.  In each round, the next
-    members of every bucket (in the order of a hash) are compared with those
-    members that aren't yet in the same component.  A bucket is done when it is one
-    component or all of its members were compared.
-    """
-    links, labels, done, upto = None, None, 0, 1
-    while True:
-        placed = members.where(F.col("size") > done + 1)
-        if labels is None:
-            placed = placed.withColumn("component", F.col("doc"))
-        else:
-            placed = placed.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        placed = placed.join(split.select("bucket"), "bucket")
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc"), "doc")
-        pivots = (
-            placed.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= upto)
-            .where(F.col("rank") > done)
-            .select("bucket", F.col("doc").alias("pivot"), F.col("component").alias("pivot_component"), F.col("n_shingles").alias("n_pivot"))
-        )
-        # sets that differ more in size than the similarity allows can't be linked
-        sized = 100 * F.least("n_shingles", "n_pivot") >= percent * F.greatest("n_shingles", "n_pivot")
-        pairs = placed.join(pivots, "bucket").where((F.col("component") != F.col("pivot_component")) & sized)
-        pairs = stored(pairs.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct(), "pairs")
-        if not pairs.isEmpty():
-            new = _linked(pairs, texts, shingle, percent)
-            links = stored(new if links is None else links.unionByName(new), "similar")
-            labels = stored(connected_components(links, "a", "b"), "components")
-        elif placed.isEmpty():
-            return labels
-        done, upto = upto, upto * 8
-
-
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row for each document: its key, n_shingles, component_id and kept.
 
@@ -202,13 +165,11 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .select("n_shingles", "set_a", "set_b", "first.*"),
         "set-classes",
     )
-    members = classes.select("doc", "n_shingles", F.posexplode("bands").alias("band", "value")).select(
-        "doc", "n_shingles", F.xxhash64("band", "value").alias("bucket")
-    )
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(shared, "bucket"), "buckets")
+    bands = classes.select("doc", "n_shingles", F.posexplode("bands").alias("band", "value"))
+    members = bucket_members(bands.select("doc", "n_shingles", F.xxhash64("band", "value").alias("bucket")))
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("body")).join(members.select("doc").distinct(), "doc")
-    labels = _links(members, stored(texts, "candidates"), shingle, percent)
+    texts = stored(texts, "candidates")
+    labels = link_members(members, lambda pairs: _linked(pairs, texts, shingle, percent), percent)
     least = classes.select("n_shingles", "set_a", "set_b", F.col("doc").alias("node"))
     if labels is not None:
         least = least.join(labels, "node", "left").select("n_shingles", "set_a", "set_b", F.coalesce("component", "node").alias("component"))

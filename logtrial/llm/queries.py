@@ -5,11 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtrial.llm import decontaminate, id_files, near_duplicates, packing, quality, repeated_substrings
+from logtrial.llm import (
+    decontaminate,
+    id_files,
+    main_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeated_substrings,
+    secrets,
+    similar_lines,
+)
 from logtrial.llm.tokens import tokenizer_file
 from logtrial.sources.tables import read_table
 
 
+def _count_kind(spans: str, kind: int) -> F.Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
+def _span_digest(found: DataFrame, counted: tuple[str, ...], kinds: tuple[str, ...]) -> DataFrame:
+    """Counts and a checksum of the known spans, and all spans as text."""
+    return found.select(
+        "doc_id",
+        *(_count_kind("known", i).alias(f"n_{kind}") for i, kind in enumerate(counted)),
+        F.sha2(secrets.write_spans(F.col("known"), kinds), 256).alias("base_sha256"),
+        secrets.write_spans(F.concat("known", "learnt"), kinds).alias("spans"),
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether the quality rules keep it."""
     rated = quality.rate_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -54,3 +79,26 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     read = id_files.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     n_tokens = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
     return read.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line of the corpus, exactly or nearly."""
+    return similar_lines.count_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and other random strings in each document."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    return _span_digest(found, tuple(secrets.KNOWN), secrets.KINDS)
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in each document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_digest(found, personal_data.KINDS, personal_data.KINDS)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"), ["page_id", "url"])
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
