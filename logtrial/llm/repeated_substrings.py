@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtrial.llm import text_arrays as ta
@@ -85,26 +85,27 @@ def _window_runs(block: ta.Block, ranked: int) -> tuple[np.ndarray, ...]:
 def _rank(batches: Iterator[pa.RecordBatch], ranked: int, with_text: bool) -> Iterator[pa.RecordBatch]:
     """Rows of window runs for pieces of text (doc, at, body).
 
-    Rows without a representative are ranges that repeat for certain.
+    ``known`` rows are ranges that repeat for certain.
     """
     for batch in batches:
         for block in ta.blocks(batch.column("body")):
             first, last, rank, whole, known_first, known_last = _window_runs(block, ranked)
+            known = np.arange(len(first) + len(known_first)) >= len(first)
             first, last = np.concatenate([first, known_first]), np.concatenate([last, known_last])
             row = np.searchsorted(block.offsets, first, "right") - 1
             shift = batch.column("at").slice(block.first, block.rows).to_numpy()[row] - block.offsets[row]
-            known = np.arange(len(first)) >= len(rank)
-            hashes = [np.concatenate([x, known_first.view(np.uint64)]).view(np.int64) for x in (rank, whole)]
+            spread = ta.mix(known_first.astype(np.uint64))
             out = [
                 batch.column("doc").take(pa.array(row + block.first)),
                 pa.array(first + shift, pa.int64()),
                 pa.array(last + shift, pa.int64()),
-                *(pa.array(x, pa.int64(), mask=known) for x in hashes),
+                *(pa.array(np.concatenate([x, spread]).view(np.int64)) for x in (rank, whole)),
+                pa.array(known),
             ]
-            names = ["doc", "first", "last", "rank", "whole"]
+            names = ["doc", "first", "last", "rank", "whole", "known"]
             if with_text:
                 data = block.data.tobytes()
-                out.append(pa.array([data[a : b + LENGTH] for a, b in zip(first, last)], pa.binary()))
+                out.append(pa.array([None if k else data[a : b + LENGTH] for a, b, k in zip(first, last, known)], pa.binary()))
                 names.append("body")
             yield pa.RecordBatch.from_arrays(out, names)
 
@@ -125,40 +126,56 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _decide(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Window runs that repeat for certain, and those that longer strings must decide.
+def _decide_all(ranked: DataFrame) -> DataFrame:
+    """Marks runs that repeat for certain (``known``) and those that longer strings must decide (``open``).
 
-    A run whose representative is unique has no equal anywhere.  Runs of equal
-    text repeat; one of them stays in play if others share only part of it.
-    Counts are combined before the shuffle, so a passage that fills a third of
-    the corpus costs one row for each task.
+    A run whose representative is unique has no equal anywhere and is left out.
+    Runs of equal text repeat; one of them stays open if others share only part
+    of it.  Counts are combined before the shuffle, so a passage that fills a
+    third of the corpus costs one row for each task.
     """
-    repeated = ranked.where("rank is not null").groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
-    alive = stored(ranked.join(repeated, "rank"), "repeated-ranks")
-    texts = alive.groupBy("rank", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("one"))
+    repeated = ranked.where("not known").groupBy("rank").agg(F.count("*").alias("n_rank")).where("n_rank > 1")
+    alive = stored(ranked.join(repeated, "rank", "left").where("known or n_rank is not null").drop("n_rank"), "repeated-ranks")
+    texts = alive.where("not known").groupBy("rank", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("one"))
     mixed = texts.groupBy("rank").agg(F.count("*").alias("kinds"))
-    judged = alive.join(texts.join(mixed, "rank"), ["rank", "whole"])
-    undecided = judged.where((F.col("kinds") > 1) & ((F.col("n") == 1) | (F.struct("doc", "first") == F.col("one"))))
-    known = judged.where("n > 1").select("doc", "first", "last").unionByName(ranked.where("rank is null").select("doc", "first", "last"))
-    return known, undecided.drop("rank", "whole", "n", "one", "kinds")
+    judged = alive.join(texts.join(mixed, "rank"), ["rank", "whole"], "left")
+    is_open = ~F.col("known") & (F.col("kinds") > 1) & ((F.col("n") == 1) | (F.struct("doc", "first") == F.col("one")))
+    return judged.select("doc", "first", "last", (F.col("known") | (F.col("n") > 1)).alias("known"), is_open.alias("open"))
+
+
+def _decide_open(ranked: DataFrame) -> DataFrame:
+    """The same for open runs that carry their text, which is moved only once.
+
+    Equal texts were reduced to one before, so a group holds different texts only.
+    """
+    same_rank, same_text = Window.partitionBy("rank"), Window.partitionBy("rank", "whole")
+    counted = ranked.repartition("rank").withColumns(
+        {"n": F.count("*").over(same_text), "nth": F.row_number().over(same_text.orderBy("doc", "first"))}
+    )
+    counted = counted.withColumns({"low": F.min("whole").over(same_rank), "high": F.max("whole").over(same_rank)})
+    is_open = ~F.col("known") & (F.col("low") != F.col("high")) & (F.col("nth") == 1)
+    judged = counted.withColumns({"known": F.col("known") | (F.col("n") > 1), "open": is_open}).where("known or open")
+    if "body" in ranked.columns:
+        judged = judged.withColumn("body", F.when(F.col("open"), F.col("body")))
+    return judged.drop("rank", "whole", "n", "nth", "low", "high")
 
 
 def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Byte ranges (doc, first, last) of window starts whose ``LENGTH`` bytes occur elsewhere too."""
     kind = docs.schema[key].dataType.simpleString()
-    row = f"doc {kind}, first bigint, last bigint, rank bigint, whole bigint"
+    row = f"doc {kind}, first bigint, last bigint, rank bigint, whole bigint, known boolean"
     texts = docs.select(F.col(key).alias("doc"), F.lit(0).cast("bigint").alias("at"), F.col(text).alias("body"))
-    known, undecided = _decide(texts.mapInArrow(lambda b: _rank(b, RANKED[0], False), row))
-    found = [stored(known, "repeats")]
-    places = undecided.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+    judged = stored(_decide_all(texts.mapInArrow(lambda b: _rank(b, RANKED[0], False), row)), "repeats")
+    found = [judged]
+    places = judged.where("open").groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("places"))
     pieces = texts.drop("at").join(places, "doc").mapInArrow(_pieces, f"doc {kind}, at bigint, body binary")
     for ranked in RANKED[1:]:
         final = ranked == LENGTH
         runs = pieces.mapInArrow(lambda b, r=ranked, f=final: _rank(b, r, not f), row + ("" if final else ", body binary"))
-        known, undecided = _decide(stored(runs, "runs"))
-        found.append(stored(known, "repeats"))
-        pieces = undecided.withColumnRenamed("first", "at") if not final else None
-    return reduce(DataFrame.unionByName, found)
+        judged = stored(_decide_open(runs), "repeats")
+        found.append(judged)
+        pieces = judged.where("open").select("doc", F.col("first").alias("at"), *([] if final else ["body"]))
+    return reduce(DataFrame.unionByName, (f.where("known").select("doc", "first", "last") for f in found))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

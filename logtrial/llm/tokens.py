@@ -62,7 +62,7 @@ class Encoder:
                 others.append(word)
         for word, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.words[word] = array("I", encoding.ids).tobytes()
-        parts = list({p for both in halves.values() for p in both} - self.parts.keys())
+        parts = list({p for both in halves.values() for p in both if p not in self.parts})
         if parts:
             # one call turns the bytes of all parts into the tokenizer's symbols
             symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("\n".join(parts))[0][0]
@@ -82,7 +82,7 @@ class Encoder:
             except KeyError:
                 if len(self.words) > MAX_WORDS:
                     self.words, self.parts = {}, {"": b""}
-                self._learn(list(set(words) - self.words.keys()))
+                self._learn([w for w in set(words) if w not in self.words])
                 out.append(b"".join(map(self.words.__getitem__, words)))
         return out
 
