@@ -162,8 +162,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return kept.drop("n_words", "spans", "items").withColumnsRenamed({f"_own_{c}": c for c in named}).select(*docs.columns)
 
 
-def _without(text, spans) -> str:
+def _without(text, spans):
     """The text without the UTF-8 byte ranges of its spans."""
+    if not text or not spans:
+        return text
     data, at, parts = text.encode(), 0, []
     for s in sorted(spans, key=lambda s: s.first_byte):
         parts.append(data[at : max(at, s.first_byte)])
@@ -175,4 +177,4 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", **op
     """The documents with the benchmark passages cut out of their text."""
     found = find_passages(docs, benchmark, text=text, **options)
     cut = F.udf(_without, "string")
-    return found.withColumn(text, F.when(F.size("spans") > 0, cut(text, "spans")).otherwise(F.col(text))).drop("n_words", "spans", "items")
+    return found.withColumn(text, cut(text, "spans")).drop("n_words", "spans", "items")

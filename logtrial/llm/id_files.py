@@ -38,6 +38,8 @@ _HEAD, _FOOTER, _MAGIC = struct.Struct("<IBH"), struct.Struct("<QQQ8s"), b"token
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
     """Blocks of values as words: 64 values of ``width`` bits fill ``width`` words."""
+    if not width:
+        return np.zeros((len(values), 0), np.uint64)
     lanes = np.ascontiguousarray(values.reshape(-1, 64).T).astype(np.uint64)
     out = np.zeros((width, lanes.shape[1]), np.uint64)
     for i, lane in enumerate(lanes):

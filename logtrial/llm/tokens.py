@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
+from itertools import islice
 
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -74,16 +75,13 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        out = []
-        for text in texts:
-            words = self.split(text or "")
-            try:
-                out.append(b"".join(map(self.words.__getitem__, words)))
-            except KeyError:
-                if len(self.words) > MAX_WORDS:
-                    self.words, self.parts = {}, {"": b""}
-                self._learn([w for w in set(words) if w not in self.words])
-                out.append(b"".join(map(self.words.__getitem__, words)))
+        out: list[bytes] = []
+        texts = iter(texts)
+        while some := [self.split(text or "") for text in islice(texts, 64)]:
+            if len(self.words) > MAX_WORDS:
+                self.words, self.parts = {}, {"": b""}
+            self._learn([word for word in set().union(*some) if word not in self.words])
+            out += [b"".join(map(self.words.__getitem__, words)) for words in some]
         return out
 
 
