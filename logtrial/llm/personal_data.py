@@ -82,7 +82,7 @@ def _traits(span: str, n_words: int) -> tuple[str, ...]:
     out = ["any", f"digits{min(len(digits), 20) // 2}", f"words{n_words}"]
     if re.fullmatch(r"[\w.%+-]+@[\w-]+(\.[\w-]+)*", span):
         out.append("address")
-    if re.fullmatch(r"\d{1,3}([.,]\d{1,3}){3}", span):
+    if re.fullmatch(r"\d{1,3}([.,]\d{1,3}){3}", span) and max(map(int, re.split("[.,]", span))) <= 255:
         out.append("quad")
     if not rest and digits:
         out.append("number")
@@ -170,7 +170,7 @@ def examples(n: int, seed: int = 7) -> list[list[tuple[str, str]]]:
         "card": card,
         "phone": lambda: rng.choice(["+{} ({}) {}-{}", "({1}) {2}-{3}", "{1}-{2}-{3}", "+{} {} {} {}"]).format(digits(1), digits(3), digits(3), digits(4)),
         OTHER: lambda: rng.choice(
-            [digits(rng.randrange(1, 9)), f"{digits(1)}.{digits(1)}", f"v{digits(1)}.{digits(2)}.{digits(1)}", f"20{digits(2)}-0{rng.randrange(1, 10)}-1{digits(1)}",
+            [digits(rng.randrange(1, 9)), f"{digits(1)}.{digits(1)}", f"v{digits(1)}.{digits(2)}.{digits(1)}", f"{digits(2)}.{rng.randrange(256, 999)}.{digits(2)}.{digits(1)}", f"20{digits(2)}-0{rng.randrange(1, 10)}-1{digits(1)}",
              f"1{digits(1)}:{digits(2)}", f"${digits(3)}.{digits(2)}", f"id={digits(12)}", f"{digits(24)}", f"a{digits(6)}f{digits(3)}", "@name", f"{digits(2)}%", mistyped().replace(" ", "")]
         ),
     }
