@@ -17,9 +17,9 @@ FIRST_IPV4_PATTERN = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
 
 # One decimal octet 0-255 without leading zeros ('0' itself is allowed).
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9][0-9]|[0-9])"
-VALID_IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+VALID_IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 # Address with an optional prefix length, e.g. '10.1.0.0/16'.
-IPV4_CIDR_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}(/([0-9]{{1,2}}))?$"
+IPV4_CIDR_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}(/([0-9]{{1,2}}))?\z"
 
 # Non-global IPv4 ranges as classified by Python 3.13's ``ipaddress``
 # (``is_private``).  192.0.0.9 and 192.0.0.10 inside 192.0.0.0/24 are global.
@@ -131,7 +131,7 @@ def ip_version(value: Column | str) -> Column:
 
 
 # Zero or more colon-separated hex groups, one side of a '::'.
-_HEX_RUN = r"^([0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4})*)?$"
+_HEX_RUN = r"^([0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4})*)?\z"
 
 
 def ipv6_is_valid(value: Column | str) -> Column:
@@ -140,11 +140,11 @@ def ipv6_is_valid(value: Column | str) -> Column:
     A trailing dotted IPv4 part counts as two groups, as in ``::ffff:1.2.3.4``.
     """
     v = _c(value)
-    tail_v4 = F.regexp_extract(v, r"(^|:)([0-9.]+)$", 2)
+    tail_v4 = F.regexp_extract(v, r"(^|:)([0-9.]+)\z", 2)
     has_v4 = tail_v4.contains(".")
     v4_ok = ip_is_valid(tail_v4)
     # Replace an embedded IPv4 tail by two placeholder groups before counting.
-    hexpart = F.when(has_v4, F.concat(F.regexp_replace(v, r"[0-9.]+$", ""), F.lit("0:0"))).otherwise(v)
+    hexpart = F.when(has_v4, F.concat(F.regexp_replace(v, r"[0-9.]+\z", ""), F.lit("0:0"))).otherwise(v)
     pieces = F.split(hexpart, "::", -1)
     n_double = F.size(pieces) - 1
     left = F.get(pieces, 0)
@@ -153,7 +153,7 @@ def ipv6_is_valid(value: Column | str) -> Column:
     def groups(s: Column) -> Column:
         return F.when(s == "", F.lit(0)).otherwise(F.size(F.split(s, ":", -1)))
 
-    full_ok = hexpart.rlike(r"^[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4}){7}$")
+    full_ok = hexpart.rlike(r"^[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4}){7}\z")
     compressed_ok = (
         (n_double == 1)
         & left.rlike(_HEX_RUN)
@@ -222,7 +222,7 @@ def with_cidr_columns(df, value: str = "value"):
     """
     v = F.col(value)
     shaped = v.rlike(IPV4_CIDR_PATTERN)
-    p_text = F.regexp_extract(v, r"/([0-9]{1,2})$", 1)
+    p_text = F.regexp_extract(v, r"/([0-9]{1,2})\z", 1)
     prefix = F.when(shaped, F.when(p_text == "", F.lit(32)).otherwise(p_text.cast("int")))
     step1 = df.withColumns(
         {

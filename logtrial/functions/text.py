@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 # fifth are ignored; the line layout is
 # ``svc event ADDR<TAB>uUSER YYYY-MM-DD HH:MM:SS path status bytes "agent"``.
 DELIMITED_FIELDS = ["_c0", "_c1", "_c2", "_c3", "_c4"]
-DELIMITED_SCHEMA = ", ".join(f"{c} string" for c in DELIMITED_FIELDS)
+_FIELD = r'(?:"[^"]*(?:"(?= |\z)|\z)|[^ ]*)'
 
 # A log time written as two fields, date then clock.
-LOG_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -46,16 +46,23 @@ def split_item(field: Column | str) -> Column:
 
 def is_blank(line: Column | str) -> Column:
     """Empty or whitespace-only line."""
-    return _c(line).rlike(r"^\s*$")
+    return _c(line).rlike(r"^\s*\z")
 
 
 def delimited_fields(line: Column | str) -> Column:
     """Struct of the first five space-separated fields of a log line.
 
-    A field starting with a double quote runs to the closing quote and may hold
-    spaces; the quotes are removed.  Empty and missing fields are null.
+    A field starting with a double quote runs to the closing quote, or to the end
+    of the line without one, and may hold spaces; the quotes are removed.  A
+    backslash has no meaning.  Empty and missing fields are null.  Only the
+    leading fields are read, however many follow.
     """
-    return F.from_csv(_c(line), DELIMITED_SCHEMA, {"sep": " ", "mode": "PERMISSIVE"})
+    head = F.regexp_extract(_c(line), rf"\A(?:{_FIELD}(?: |\z)){{1,{len(DELIMITED_FIELDS)}}}", 0)
+    pieces = F.regexp_extract_all(head, F.lit(rf"({_FIELD})(?: |\z)"), F.lit(1))
+    fields = F.transform(pieces, lambda f: F.nullif(F.regexp_replace(f, r'(?s)\A"([^"]*)"?\z', "$1"), F.lit("")))
+    # one struct from one array: the lambda keeps the array from being computed for each field
+    named = F.transform(F.array(fields), lambda a: F.struct(*(F.get(a, F.lit(i)).alias(c) for i, c in enumerate(DELIMITED_FIELDS))))
+    return F.get(named, F.lit(0))
 
 
 def log_time(date_field: Column | str, clock_field: Column | str) -> Column:

@@ -292,17 +292,19 @@ def compare_experiments(report: DataFrame, holdout: DataFrame, baseline_id: int
     )
 
 
-def holdout_pivot(holdout: DataFrame, max_finalists: int = 2) -> DataFrame:
+def holdout_pivot(holdout: DataFrame) -> DataFrame:
     """Held-out results in wide form: one row per (experiment, test instance).
 
     Finalists are numbered by configuration id within their experiment; each
-    gets a ``finalist_<i>`` id column and a ``cost_<i>`` column.
+    gets a ``finalist_<i>`` id column and a ``cost_<i>`` column.  There are as many
+    columns as the experiment with most finalists needs, two at least.
     """
     order = Window.partitionBy(EXP).orderBy(CFG)
     finalists = holdout.select(EXP, CFG).distinct().withColumn("_pos", F.row_number().over(order))
     tagged = holdout.join(finalists, [EXP, CFG])
+    most = finalists.agg(F.max("_pos")).first()[0] or 0
     aggs = []
-    for i in range(1, max_finalists + 1):
+    for i in range(1, max(2, most) + 1):
         aggs.append(F.max(F.when(F.col("_pos") == i, F.col(CFG))).alias(f"finalist_{i}"))
         aggs.append(F.max(F.when(F.col("_pos") == i, F.col("cost"))).alias(f"cost_{i}"))
     return tagged.groupBy(EXP, "instance").agg(F.min("seed").alias("seed"), *aggs)

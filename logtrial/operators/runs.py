@@ -109,9 +109,11 @@ def classify_lines(run_log: DataFrame) -> DataFrame:
     keys = F.json_object_keys("line")
     # Fenced so that filters on the parsed record do not re-parse the line.
     parsed = fence(run_log.select("*", F.from_json("line", RECORD_SCHEMA).alias("_r"), keys.alias("_keys")))
+    # as the only element of an array, an object followed by other text is no JSON
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1, F.lit(False))
     reason = (
         F.when(tf.is_blank("line"), F.lit("empty"))
-        .when(F.col("_keys").isNull(), F.lit("malformed"))
+        .when(F.col("_keys").isNull() | ~alone, F.lit("malformed"))
         .when(F.col("_r.begin").isNull() | F.col("_r.total").isNull(), F.lit("missing_field"))
     )
     return parsed.withColumn("reason", reason).drop("_keys")
@@ -168,8 +170,8 @@ def run_metadata_rows(runs: DataFrame, execution_id: int | None = 1) -> DataFram
     return runs.select(
         F.expr("uuid()").alias("id"),
         F.lit(execution_id).cast("int").alias("execution_id"),
-        F.col("instance_id").cast("int").alias("instance_id"),
-        F.col("configuration_id").cast("int").alias("configuration_id"),
+        F.col("instance_id").try_cast("int").alias("instance_id"),
+        F.col("configuration_id").try_cast("int").alias("configuration_id"),
         F.to_json("parameters").alias("parameters"),
         F.col("begin_ts").alias("begin_timestamp"),
         F.col("end_ts").alias("end_timestamp"),

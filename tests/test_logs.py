@@ -122,11 +122,11 @@ def test_parser_and_regex_run_once_per_line(spark, sf001):
     # pushed-down filter that copies it would make every line run it again.
     # Late lines parse before a checkpoint, so their final plan has no parser.
     checks = [
-        (log_jobs.hourly_address_traffic, "from_csv(", 1),
-        (log_jobs.late_lines, "from_csv(", 0),
-        (log_jobs.ip_network_cidr, "from_csv(", 1),
-        (log_jobs.address_file_spread, "from_csv(", 1),
-        (log_jobs.ip_traffic_job, "from_csv(", 0),
+        (log_jobs.hourly_address_traffic, "regexp_extract_all(", 1),
+        (log_jobs.late_lines, "regexp_extract_all(", 0),
+        (log_jobs.ip_network_cidr, "regexp_extract_all(", 1),
+        (log_jobs.address_file_spread, "regexp_extract_all(", 1),
+        (log_jobs.ip_traffic_job, "regexp_extract_all(", 0),
         (log_jobs.count_ip_hits, ipf.FIRST_IPV4_PATTERN, 1),
         (log_jobs.top_talkers, ipf.FIRST_IPV4_PATTERN, 1),
     ]

@@ -236,3 +236,9 @@ def test_race_replay_matches_reference(spark):
         for m, w in zip(mine, ref):
             assert m[:3] == w[:3] and m[4:] == w[4:], (e, m, w)
             assert (m[3] is None and w[3] is None) or math.isclose(m[3], w[3], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_pivot_keeps_every_finalist(spark):
+    held = spark.createDataFrame([(1, c, "t1", 5, float(c)) for c in (4, 7, 9)], "experiment_id long, configuration_id long, instance string, seed long, cost double")
+    row = race.holdout_pivot(held).first()
+    assert (row.finalist_1, row.finalist_2, row.finalist_3, row.cost_3) == (4, 7, 9, 9.0)

@@ -97,3 +97,11 @@ def test_run_metadata_ids_are_v4_uuids(spark):
     ids = [r.id for r in md.collect()]
     assert len(set(ids)) == len(ids)
     assert md.where(~F.col("id").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")).count() == 0
+
+
+def test_text_after_an_object_is_malformed(spark):
+    # made-up run records: one alone, one followed by text, two on a line
+    record = '{"begin": "2024-11-06 10:00:00", "total": "3.5"}'
+    log = spark.createDataFrame([("f", record), ("f", record + " x"), ("f", record + record), ("f", f"{record},{record}")], "file string, line string")
+    assert [r.reason for r in runs.quarantine(log).collect()] == ["malformed"] * 3
+    assert runs.ingest_run_log(log).count() == 1

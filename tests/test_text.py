@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from logtrial.functions import ip as ipf
 from logtrial.functions import text as tf
 from logtrial.operators import logs, words
 
@@ -78,6 +79,28 @@ def test_delimited_fields_fixture(spark):
     ]
 
 
+def test_delimited_fields_of_odd_lines(spark):
+    # Made-up lines: very many pieces, a backslash before a quote, an open quote, a line end that stays.
+    lines = ["a b c d e " + "x " * 30_000, 'a "b c\\" d e', 'a "b c d', "a b c d e\r", '"" b ""', 'a"b c" d "e"f g']
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
+    rows = [list(r[0]) for r in df.orderBy("i").select(tf.delimited_fields("line")).collect()]
+    assert rows == [
+        ["a", "b", "c", "d", "e"],
+        ["a", "b c\\", "d", "e", None],
+        ["a", "b c d", None, None, None],
+        ["a", "b", "c", "d", "e\r"],
+        [None, "b", None, None, None],
+        ['a"b', 'c"', "d", '"e"f', "g"],
+    ]
+
+
+def test_patterns_end_with_the_text(spark):
+    df = spark.createDataFrame([("1.2.3.4\r",), ("1.2.3.4",)], "ip string")
+    assert [r[0] for r in df.select(df.ip.rlike(ipf.VALID_IPV4_PATTERN)).collect()] == [False, True]
+    times = spark.createDataFrame([("2024-11-06", "10:00:00\r")], "d string, c string")
+    assert times.select(tf.log_time("d", "c")).first()[0] is None
+
+
 def test_delimited_fields_match_reference_on_table(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/access_lines.parquet").select("line").distinct()
     parsed = logs.delimited_log(lines, ["line"]).collect()
