@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # fifth are ignored; the line layout is
 # ``svc event ADDR<TAB>uUSER YYYY-MM-DD HH:MM:SS path status bytes "agent"``.
 DELIMITED_FIELDS = ["_c0", "_c1", "_c2", "_c3", "_c4"]
-_FIELD = r'(?:"[^"]*(?:"(?= |\z)|\z)|[^ ]*)'
+_FIELD = r'(?:"[^"]*"?[^ ]*|[^ ]*)'
 
 # A log time written as two fields, date then clock.
 LOG_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -59,7 +59,7 @@ def delimited_fields(line: Column | str) -> Column:
     """
     head = F.regexp_extract(_c(line), rf"\A(?:{_FIELD}(?: |\z)){{1,{len(DELIMITED_FIELDS)}}}", 0)
     pieces = F.regexp_extract_all(head, F.lit(rf"({_FIELD})(?: |\z)"), F.lit(1))
-    fields = F.transform(pieces, lambda f: F.nullif(F.regexp_replace(f, r'(?s)\A"([^"]*)"?\z', "$1"), F.lit("")))
+    fields = F.transform(pieces, lambda f: F.nullif(F.regexp_replace(f, r'\A"([^"]*)"?', "$1"), F.lit("")))
     # one struct from one array: the lambda keeps the array from being computed for each field
     named = F.transform(F.array(fields), lambda a: F.struct(*(F.get(a, F.lit(i)).alias(c) for i, c in enumerate(DELIMITED_FIELDS))))
     return F.get(named, F.lit(0))

@@ -6,7 +6,7 @@ Inputs are DataFrames of lines with at least ``line`` and usually ``instance``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtrial.functions import ip as ipf
@@ -117,6 +117,36 @@ def hourly_address_traffic(lines: DataFrame) -> DataFrame:
     return drop_null_groups(counts, ["ip", "hour"])
 
 
+def network_traffic(lines: DataFrame, prefix: int = 24) -> DataFrame:
+    """Lines and distinct first addresses of each network of ``prefix`` bits.
+
+    Lines are counted by address first, so the second count has one row for
+    each address.  Lines whose first address is malformed are left out.
+    """
+    size = 1 << (32 - prefix)
+    hits = fence(count_ip_hits(lines)).where(ipf.ip_is_valid("word"))
+    lowest = ipf.ipv4_to_long("word")
+    lowest = lowest - F.pmod(lowest, F.lit(size))
+    counts = hits.groupBy(lowest.alias("_lowest")).agg(F.sum("count").alias("lines"), F.count(F.lit(1)).alias("addresses"))
+    return counts.select(F.concat(ipf.long_to_ipv4(F.col("_lowest")), F.lit(f"/{prefix}")).alias("network"), "lines", "addresses")
+
+
+def address_visits(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each address's lines in visits: runs of written times at most ``gap_seconds`` apart.
+
+    Lines are counted by address and second before they are put in order, so
+    even the busiest address has no more rows than there are seconds.
+    """
+    ip = tf.split_item("_c2")
+    keyed = timed_fields(lines, []).select(F.when(ipf.ip_is_valid(ip), ip).alias("ip"), F.col("time").cast("timestamp_ntz").alias("time"))
+    counts = drop_null_groups(keyed.groupBy("ip", "time").agg(F.count(F.lit(1)).alias("n")), ["ip", "time"])
+    order = Window.partitionBy("ip").orderBy("time")
+    silence = F.timestamp_diff("SECOND", F.lag("time").over(order), F.col("time"))
+    opened = counts.withColumn("_new", F.coalesce((silence > gap_seconds).cast("int"), F.lit(1)))
+    visits = opened.withColumn("_visit", F.sum("_new").over(order)).groupBy("ip", "_visit")
+    return visits.agg(F.min("time").alias("visit_start"), F.max("time").alias("visit_end"), F.sum("n").alias("lines")).drop("_visit")
+
+
 def late_lines(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
     """Lines written with a time earlier than some earlier line of the same file.
 

@@ -268,6 +268,16 @@ def hourly_address_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.hourly_address_traffic(access_lines(spark, data_dir))
 
 
+def ip_prefix_rollup(spark: SparkSession, data_dir: str, prefix: int = 24) -> DataFrame:
+    """Lines per network of valid first addresses."""
+    return logs.network_traffic(access_lines(spark, data_dir), prefix)
+
+
+def address_visits(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each address, separated by more than half an hour of silence."""
+    return logs.address_visits(access_lines(spark, data_dir), gap_seconds)
+
+
 def distinct_addresses_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.distinct_addresses_approx(access_lines(spark, data_dir))
 

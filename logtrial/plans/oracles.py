@@ -75,6 +75,8 @@ QUERY_SQL = {
     "log_rollup_job": "log_ip_totals.sql",
     "split_item": "address_field_items.sql",
     "hourly_address_traffic": "hourly_valid_address_lines.sql",
+    "address_visits": "address_visits.sql",
+    "ip_prefix_rollup": "network_traffic.sql",
     "late_lines": "late_written_lines.sql",
     "address_file_spread": "address_spread.sql",
     "tokenize": "line_tokens.sql",

@@ -90,7 +90,7 @@ def test_delimited_fields_of_odd_lines(spark):
         ["a", "b c d", None, None, None],
         ["a", "b", "c", "d", "e\r"],
         [None, "b", None, None, None],
-        ['a"b', 'c"', "d", '"e"f', "g"],
+        ['a"b', 'c"', "d", "ef", "g"],
     ]
 
 
