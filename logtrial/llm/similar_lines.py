@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from logtrial.llm.linking import bucket_members, link_members
 from logtrial.llm.storage import stored
-from logtrial.operators.scan import fence
 
 SHINGLE = 12
 #: 8 bands of 2 least hashes miss a pair of similarity 0.8 with a probability of 3 in 10,000.
@@ -21,20 +20,23 @@ BANDS, BAND_ROWS = 8, 2
 PERCENT = 80
 
 
-def _hashes(line: str) -> F.Column:
-    """Hashes of the characters from each word on."""
-    found = F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"), F.lit(1))
-    return F.transform(found, lambda s: F.xxhash64(s))
+def _shingles(line: str) -> F.Column:
+    """The characters from each word on; a line with a word has one at least."""
+    return F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"), F.lit(1))
 
 
-def _bands(hashes: str) -> list[F.Column]:
-    """Band keys, each from the least of the hashes in several random orders."""
+def _signatures(lines: DataFrame) -> DataFrame:
+    """Rows (h, check, bands): the band keys of each different line.
 
-    def least(order: int) -> F.Column:
-        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(order))))
-
-    orders = [[band * BAND_ROWS + row for row in range(BAND_ROWS)] for band in range(BANDS)]
-    return [F.xxhash64(F.lit(band), *map(least, own)).alias(f"band_{band}") for band, own in enumerate(orders)]
+    A signature is the least hash of a line's shingles in each of several random
+    orders.  Copies of a line have the same minima, so one aggregation over all
+    shingles merges them before the shuffle.
+    """
+    shingles = lines.select("h", "check", F.explode(_shingles("line")).alias("shingle"))
+    hashed = shingles.select("h", "check", F.xxhash64("shingle").alias("s"))
+    least = hashed.groupBy("h", "check").agg(*(F.min(F.hash("s", F.lit(i))).alias(f"least_{i}") for i in range(BANDS * BAND_ROWS)))
+    own = [[f"least_{band * BAND_ROWS + row}" for row in range(BAND_ROWS)] for band in range(BANDS)]
+    return least.select("h", "check", F.array(*(F.xxhash64(F.lit(band), *names) for band, names in enumerate(own))).alias("bands"))
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -58,28 +60,23 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     least key, then the least number, stays.  Null texts have no lines.
     """
     lines = _lines(docs, key, text).withColumns({"h": F.xxhash64("line"), "check": F.hash("line")})
-    hashed = fence(lines.select("doc", "line_no", "h", "check", _hashes("line").alias("hashes")))
-    banded = hashed.select("doc", "line_no", "h", "check", F.size("hashes").alias("n_shingles"), *_bands("hashes"))
-    classes = stored(
-        banded.groupBy("h", "check").agg(
-            F.min(F.struct("doc", "line_no")).alias("first"),
-            *(F.first(c).alias(c) for c in ["n_shingles", *(f"band_{i}" for i in range(BANDS))]),
-        ),
-        "line-classes",
-    )
-    buckets = F.explode(F.array(*(f"band_{i}" for i in range(BANDS))))
-    members = bucket_members(classes.select(F.col("first").alias("doc"), "n_shingles", buckets.alias("bucket")))
+    firsts = lines.groupBy("h", "check").agg(F.min(F.struct("doc", "line_no")).alias("first"))
+    classes = stored(firsts.join(_signatures(lines), ["h", "check"]), "line-classes")
+    # sets of any size are compared, so that sizes are left out
+    placed = classes.select(F.col("first").alias("doc"), F.lit(1).alias("n_shingles"), F.explode("bands").alias("bucket"))
+    members = bucket_members(placed)
     near = members.select("doc.*").distinct()
     sets = _lines(docs, key, text).join(near, ["doc", "line_no"])
-    sets = stored(sets.select(F.struct("doc", "line_no").alias("id"), F.array_distinct(_hashes("line")).alias("set")), "line-sets")
+    hashes = F.array_distinct(F.transform(_shingles("line"), lambda s: F.xxhash64(s)))
+    sets = stored(sets.select(F.struct("doc", "line_no").alias("id"), hashes.alias("set")), "line-sets")
     labels = link_members(members, lambda pairs: _similar(pairs, sets), 0)
     kept = classes.select("h", "check", "first")
     if labels is not None:
         kept = kept.join(labels.withColumnRenamed("node", "first"), "first", "left").select(
             "h", "check", F.coalesce("component", "first").alias("first")
         )
-    placed = lines.select("doc", "line_no", "h", "check").join(kept, ["h", "check"])
-    return placed.where(F.struct("doc", "line_no") != F.col("first")).select("doc", "line_no")
+    found = lines.select("doc", "line_no", "h", "check").join(kept, ["h", "check"])
+    return found.where(F.struct("doc", "line_no") != F.col("first")).select("doc", "line_no")
 
 
 def count_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
