@@ -24,7 +24,15 @@ def _point_to_least(links: DataFrame, upward: bool) -> DataFrame:
         out = joined.select(F.col("low").alias("node"), F.col("least").alias("low")).unionByName(
             least.select("node", F.col("least").alias("low"))
         )
-    return out.where("node > low").distinct()
+    return out.where("node > low")
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node has one lower neighbour or only higher ones."""
+    ends = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -37,12 +45,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     now = stored(
         links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).where("node > low").distinct(), "links"
     )
-    mark = None
-    while True:
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
-        if seen == mark or not seen[0]:
-            break
-        mark = seen
-        now = stored(_point_to_least(_point_to_least(now, upward=True), upward=False), "links")
+    while not _all_stars(now):
+        now = stored(_point_to_least(_point_to_least(now, upward=True), upward=False).distinct(), "links")
     root = now.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return now.select("node", F.col("low").alias("component")).unionByName(root)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from logtrial.llm.components import connected_components
 from logtrial.llm.storage import stored
 
+#: How many times as many members of each bucket are compared in the next round.
+STEP = 8
+
 
 def bucket_members(placed: DataFrame) -> DataFrame:
     """Rows (bucket, doc, n_shingles) of buckets with two members or more, with the bucket's size."""
@@ -26,8 +29,9 @@ def link_members(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     members that aren't yet in the same component.  A bucket is done when it is one
     component or all of its members were compared.
     """
-    links, labels, done, upto = None, None, 0, 1
-    while True:
+    labels, done, upto = None, 0, 1
+    largest = members.agg(F.max("size")).first()[0] or 0
+    while done + 1 < largest:
         placed = members.where(F.col("size") > done + 1)
         if labels is None:
             placed = placed.withColumn("component", F.col("doc"))
@@ -47,9 +51,12 @@ def link_members(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
         pairs = placed.join(pivots, "bucket").where((F.col("component") != F.col("pivot_component")) & sized)
         pairs = stored(pairs.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct(), "pairs")
         if not pairs.isEmpty():
-            new = confirm(pairs)
-            links = stored(new if links is None else links.unionByName(new), "similar")
-            labels = stored(connected_components(links, "a", "b"), "components")
+            links = stored(confirm(pairs), "similar")
+            if not links.isEmpty():
+                # earlier components go in as stars, so that only new links take work
+                known = links if labels is None else links.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
+                labels = stored(connected_components(known, "a", "b"), "components")
         elif placed.isEmpty():
-            return labels
-        done, upto = upto, upto * 8
+            break
+        done, upto = upto, upto * STEP
+    return labels

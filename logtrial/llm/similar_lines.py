@@ -46,7 +46,11 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The candidate pairs whose sets have a Jaccard similarity of ``PERCENT`` or more."""
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    # sets that differ too much in size can't be similar: those pairs go before any set is moved
+    sizes = sets.select("id", F.size("set").alias("n")).distinct()
+    sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+    able = sized.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).select("a", "b").distinct()
+    both = able.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     counted = both.select("a", "b", shared.alias("n"), (F.size("set_a") + F.size("set_b")).alias("total"))
     return counted.where(100 * F.col("n") >= PERCENT * (F.col("total") - F.col("n"))).select("a", "b")
