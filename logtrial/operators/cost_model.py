@@ -1,8 +1,9 @@
 """A run-time model: predict a configuration's mean cost from its settings.
 
 Each configuration becomes one feature row: integer and real settings as
-numbers (the memory value without its 'G'), categorical settings one-hot
-encoded; a setting that is unset or not parseable takes its domain default.
+numbers (the memory value without its 'G'), categorical settings as one 0/1
+feature for each level of their domain; a setting that is unset or outside its
+domain's levels takes the domain default.
 Run times differ mostly between experiments (different jobs and inputs), so
 the label is a configuration's mean successful training cost relative to its
 experiment's mean, and a prediction is scaled back by that mean.  Training
@@ -13,7 +14,7 @@ configurations.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -23,42 +24,31 @@ from pyspark.sql import functions as F
 from logtrial.operators.race import CFG, EXP
 from logtrial.operators.settings import MEMORY_FLAG, distinct_configurations
 
-# The settings table is a fixed list of tunable settings; guard its size
-# before reading it into the plan as column expressions.
-MAX_SETTINGS = 1000
-
-
-def _domain_rows(domains: DataFrame) -> list:
-    n = domains.count()
-    if n > MAX_SETTINGS:
-        raise ValueError(f"settings table has {n} rows, more than {MAX_SETTINGS}")
-    return domains.select("flag", "kind", "default").orderBy("position").collect()
-
-
 def _numeric_text(v):
     return F.regexp_replace(F.trim(v), "G$", "")
 
 
-def setting_features(configs: DataFrame, domains: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """One row per configuration with a column per setting (number or level text)."""
-    rows = _domain_rows(domains)
-    cols, numeric, categorical = [], [], []
-    for r in rows:
+def setting_features(configs: DataFrame, domains: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per configuration with its numeric features, and the features' names.
+
+    The features follow from ``domains`` alone, so stray values add none.
+    """
+    features = {}
+    for r in domains.select("flag", "kind", "levels", "default").orderBy("position").collect():
         raw = F.try_element_at("parameters", F.lit(r.flag))
-        raw = F.when(raw.isNotNull() & (raw != ""), raw)
-        name = f"f_{r.flag}"
+        raw = F.when(raw != "", raw)
+        default = F.lit(r.default)
         if r.kind in ("i", "r"):
-            default = F.lit(r.default)
             if r.flag == MEMORY_FLAG:
                 default = _numeric_text(default)
-            value = F.coalesce(_numeric_text(raw).try_cast("double"), default.try_cast("double"), F.lit(0.0))
-            numeric.append(name)
+            features[f"f_{r.flag}"] = F.coalesce(_numeric_text(raw).try_cast("double"), default.try_cast("double"), F.lit(0.0))
         else:
-            value = F.coalesce(raw, F.lit(r.default))
-            categorical.append(name)
-        cols.append(value.alias(name))
-    feats = distinct_configurations(configs).select(EXP, CFG, *cols)
-    return feats, numeric, categorical
+            levels = r.levels or []
+            value = F.coalesce(F.when(raw.isin(levels), raw), default)
+            for i, level in enumerate(levels):
+                features[f"f_{r.flag}_{i}"] = F.coalesce((value == level).cast("double"), F.lit(0.0))
+    feats = distinct_configurations(configs).select(EXP, CFG, *(c.alias(name) for name, c in features.items()))
+    return feats, list(features)
 
 
 def config_costs(trials: DataFrame) -> DataFrame:
@@ -71,21 +61,17 @@ def config_costs(trials: DataFrame) -> DataFrame:
 REG_GRID = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0]
 
 
-def fit_cost_model(train: DataFrame, numeric: list[str], categorical: list[str], label: str = "rel") -> PipelineModel:
+def fit_cost_model(train: DataFrame, features: list[str], label: str = "rel") -> PipelineModel:
     """Ridge regression of ``label`` on the setting features.
 
     The penalty is chosen on a held-back quarter of the training rows, so a
     setting space with little signal shrinks towards the mean instead of
     overfitting the one-hot columns.
     """
-    idx = [f"{c}_idx" for c in categorical]
-    vec = [f"{c}_vec" for c in categorical]
     lr = LinearRegression(featuresCol="features", labelCol=label, elasticNetParam=0.0, standardization=True)
     pipeline = Pipeline(
         stages=[
-            StringIndexer(inputCols=categorical, outputCols=idx, handleInvalid="keep"),
-            OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-            VectorAssembler(inputCols=numeric + vec, outputCol="features", handleInvalid="keep"),
+            VectorAssembler(inputCols=features, outputCol="features"),
             lr,
         ]
     )
@@ -118,9 +104,9 @@ def cost_model(trials: DataFrame, configs: DataFrame, domains: DataFrame) -> Dat
     ``observed`` is the measured mean successful cost where there is one;
     configurations of experiments with no successful trial get no prediction.
     """
-    feats, numeric, categorical = setting_features(configs, domains)
+    feats, features = setting_features(configs, domains)
     costs = with_relative_cost(config_costs(trials))
-    model = fit_cost_model(feats.join(costs, [EXP, CFG]), numeric, categorical)
+    model = fit_cost_model(feats.join(costs, [EXP, CFG]), features)
     exp_mean = costs.select(EXP, "exp_mean").distinct()
     scored = predict(model, feats.join(costs.select(EXP, CFG, "mean_cost"), [EXP, CFG], "left"), exp_mean)
     return scored.select(

@@ -181,28 +181,29 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
     Rows that share (file, line number) are copies of one line, so the line
     itself never needs to be shuffled: each line number is reduced to a
-    SHA-256 digest of its text, and "re-sent" compares the digests of
-    consecutive line numbers.  Empty lines never count as re-sent.
+    SHA-256 digest of its text.  Each digest is handed to its own line number and
+    to the next one, where the two are compared, so the table is read once.
+    Empty lines never count as re-sent.
     """
     keyed = lines.groupBy("source", "line_no").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.first(F.sha2("line", 256)).alias("_digest"),
         F.first(F.col("line") == "").alias("_empty"),
     )
-    per_file = keyed.groupBy("source").agg(
-        F.sum("_copies").alias("rows"),
-        F.count(F.lit(1)).alias("_pairs"),
-    )
-    cur = keyed.where(~F.col("_empty")).select("source", "line_no", "_digest")
-    prev = cur.select("source", (F.col("line_no") + 1).alias("line_no"), "_digest")
-    resent = cur.join(prev, ["source", "line_no", "_digest"], "left_semi").groupBy("source").agg(
-        F.count(F.lit(1)).alias("resent")
+    digest = F.when(~F.col("_empty"), F.col("_digest"))
+    none = F.lit(None).cast("string")
+    own = F.struct("line_no", "_copies", digest.alias("_this"), none.alias("_before"))
+    following = F.struct((F.col("line_no") + 1).alias("line_no"), F.lit(0).cast("long").alias("_copies"), none.alias("_this"), digest.alias("_before"))
+    met = (
+        keyed.select("source", F.inline(F.array(own, following)))
+        .groupBy("source", "line_no")
+        .agg(F.sum("_copies").alias("_copies"), F.max("_this").alias("_this"), F.max("_before").alias("_before"))
+        .where("_copies > 0")
     )
-    return per_file.join(resent, "source", "left").select(
-        "source",
-        "rows",
-        (F.col("rows") - F.col("_pairs")).alias("repeated_rows"),
-        F.coalesce("resent", F.lit(0)).cast("long").alias("resent"),
+    return met.groupBy("source").agg(
+        F.sum("_copies").alias("rows"),
+        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
+        F.count_if(F.col("_this") == F.col("_before")).alias("resent"),
     )
 
 

@@ -98,12 +98,15 @@ def friedman_test(scores: DataFrame, confidence: float = 0.95, min_instances: in
     return out.select(EXP, "k", "n", "t", "critical", tested.alias("tested"), rejected.alias("rejected"), "a", "b")
 
 
-def race_survivors(scores: DataFrame, tests: DataFrame, confidence: float = 0.95) -> DataFrame:
+def race_survivors(
+    scores: DataFrame, tests: DataFrame, confidence: float = 0.95, protected: DataFrame | None = None
+) -> DataFrame:
     """One elimination round: drop ``j`` when ``Rj - Rbest`` exceeds the allowed gap.
 
     The gap is ``t * sqrt(2 (nA - B) / d)`` with ``d = (n-1)(k-1)`` and ``t`` the
     two-sided Student quantile at ``d`` degrees.  Without a rejection, or when
-    ``d = 0`` or ``nA - B <= 0``, everybody stays.
+    ``d = 0`` or ``nA - B <= 0``, everybody stays.  Configurations in
+    ``protected`` (experiment and configuration ids), such as earlier elites, always stay.
     """
     best = scores.groupBy(EXP).agg(F.min("rank_sum").alias("_best"))
     d = (F.col("n") - 1) * (F.col("k") - 1)
@@ -122,11 +125,11 @@ def race_survivors(scores: DataFrame, tests: DataFrame, confidence: float = 0.95
         | (F.col("_s") <= 0)
         | ((F.col("rank_sum") - F.col("_best")) <= gap)
     )
-    return (
-        scores.join(best, EXP)
-        .join(gaps, EXP)
-        .select(EXP, CFG, "rank_sum", "mean_cost", F.coalesce(keep, F.lit(True)).alias("alive"))
-    )
+    tested = scores.join(best, EXP).join(gaps, EXP)
+    if protected is not None:
+        tested = tested.join(protected.select(EXP, CFG, F.lit(True).alias("_safe")).distinct(), [EXP, CFG], "left")
+        keep = keep | F.coalesce("_safe", F.lit(False))
+    return tested.select(EXP, CFG, "rank_sum", "mean_cost", F.coalesce(keep, F.lit(True)).alias("alive"))
 
 
 def rank_concordance(tests: DataFrame) -> DataFrame:

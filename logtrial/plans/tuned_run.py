@@ -9,7 +9,10 @@ daily run file dated by start time minus three hours.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +43,23 @@ _RUN_SCHEMA = T.StructType(
 )
 
 
-def apply_settings(spark: SparkSession, parameters: dict[str, str]) -> None:
-    for flag, key in RUNTIME_SETTINGS.items():
-        value = parameters.get(flag)
-        if value:
+@contextmanager
+def settings_in_force(spark: SparkSession, parameters: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the duration of a run and put the session's own back.
+
+    A setting that a running session can't change raises an error, so that no cost
+    is credited to a setting that wasn't in force.
+    """
+    unknown = sorted(set(parameters) - set(RUNTIME_SETTINGS))
+    if unknown:
+        raise ValueError(f"a running session can't change {', '.join(unknown)}")
+    before = {RUNTIME_SETTINGS[flag]: spark.conf.get(RUNTIME_SETTINGS[flag]) for flag in parameters}
+    try:
+        for flag, value in parameters.items():
+            spark.conf.set(RUNTIME_SETTINGS[flag], value)
+        yield
+    finally:
+        for key, value in before.items():
             spark.conf.set(key, value)
 
 
@@ -58,15 +74,16 @@ def tuned_run(
 ) -> DataFrame:
     """Run the flagship job on one input set, time it and append the run record."""
     parameters = dict(parameters or {})
-    apply_settings(spark, parameters)
-    begin = dt.datetime.now()
-    start = time.perf_counter()
-    try:
-        log_jobs.ip_traffic_job(spark, data_dir, [instance]).count()
-        ok = True
-    except Exception:
-        ok = False
-    seconds = time.perf_counter() - start
+    with settings_in_force(spark, parameters):
+        begin = dt.datetime.now()
+        start = time.perf_counter()
+        try:
+            log_jobs.ip_traffic_job(spark, data_dir, [instance]).count()
+            ok = True
+        except Exception:  # a failed run is a result too: it is recorded at the failure cost
+            logging.getLogger(__name__).exception("the run on %s failed", instance)
+            ok = False
+        seconds = time.perf_counter() - start
     end = dt.datetime.now()
     total = seconds if ok else runs.FAILURE_COST
     print(total)

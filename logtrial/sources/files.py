@@ -44,6 +44,11 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     return reader.load(path).select("path", "length", "modificationTime")
 
 
+def read_cassandra(spark: SparkSession, keyspace: str, table: str, **options: str) -> DataFrame:
+    """A table by keyspace and name, through the Cassandra connector if it is on the classpath."""
+    return spark.read.format("org.apache.spark.sql.cassandra").options(keyspace=keyspace, table=table, **options).load()
+
+
 def read_keyed_table(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Read a whole keyed table; Parquet by default, or any source format."""
     return spark.read.format(fmt).options(**options).load(path)

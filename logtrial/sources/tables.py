@@ -31,14 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def workspace_root(spark: SparkSession) -> str:
     """Shared folder for job outputs: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh folder is made
-    and registered as the checkpoint folder, so lineage cuts and outputs share it.
+    When a local session names none, a fresh folder is made and registered as the
+    checkpoint folder, so lineage cuts and outputs share it.  On a cluster that
+    is an error, since machines can't read each other's temporary folders.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
         root = tempfile.mkdtemp(prefix="logtrial-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

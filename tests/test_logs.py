@@ -149,3 +149,10 @@ def test_flagship_counts_only_chosen_sets(spark, sf001):
     got = {r.word: r["count"] for r in log_jobs.ip_traffic_job(spark, sf001, chosen).collect()}
     assert got == dict(want)
     assert {r.word: r["count"] for r in log_jobs.ip_counts(spark, sf001, ["no_such_set"]).collect()} == {}
+
+
+def test_duplicate_lines_by_hand(spark):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 2, "x"), ("a", 3, ""), ("a", 4, ""), ("a", 6, "y"), ("b", 1, "x"), ("b", 3, "x")]
+    found = logs.duplicate_lines(spark.createDataFrame(rows, "source string, line_no bigint, line string"))
+    assert sorted(map(tuple, found.collect())) == [("a", 6, 1, 1), ("b", 2, 0, 0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1

@@ -57,6 +57,8 @@ def test_three_configurations_third_dropped(spark):
     assert by_exp(race.instance_variance(c), "qvar")[2] == pytest.approx(0.135727, abs=1e-6)
     alive = {r.configuration_id: r.alive for r in race.race_survivors(scores, tests).collect()}
     assert alive == {1: True, 2: True, 3: False}
+    elites = scores.where("configuration_id = 3")
+    assert all(r.alive for r in race.race_survivors(scores, tests, protected=elites).collect())
 
 
 def test_all_tied_and_single_instance(spark):

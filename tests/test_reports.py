@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from logtrial.operators import race
+from logtrial.operators import race, runs
 from logtrial.plans import tuned_run
 
 TRIALS = (
@@ -69,3 +69,17 @@ def test_tuned_run_records_one_run(spark, sf0001):
     begin = dt.datetime.fromisoformat(r.begin)
     assert r.run_date == (begin - dt.timedelta(hours=3)).date()
     assert r.instance.startswith("train")
+
+
+def test_failed_tuned_run_costs_the_penalty_and_restores_settings(spark, tmp_path):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    # the folder has no tables, so that the job fails
+    r = tuned_run.tuned_run(spark, str(tmp_path), "train_01", {"sqlShufflePartitions": "3"}).first()
+    assert r.execution_status is False and float(r.total) == runs.FAILURE_COST
+    assert spark.conf.get(key) == before
+
+
+def test_tuned_run_refuses_settings_it_cannot_apply(spark, tmp_path):
+    with pytest.raises(ValueError, match="executorMemory"):
+        tuned_run.tuned_run(spark, str(tmp_path), "train_01", {"executorMemory": "4G"})
