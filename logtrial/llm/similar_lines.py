@@ -1,8 +1,9 @@
 """Removal of lines that recur, word for word or nearly so, across a corpus.
 
-A line's set holds the characters from each of its words on, ``SHINGLE`` of
-them.  Equal lines are one class.  Class representatives whose MinHash bands
-agree are compared on their full sets, and union-find joins the similar ones.
+A line's set holds the strings of ``SHINGLE`` characters that start at each of
+its places; a shorter line is its own only string.  Equal lines are one class.
+Class representatives whose MinHash bands agree are compared on their full sets,
+and union-find joins the similar ones.
 The first line of each component stays.  Everything is a DataFrame operation.
 """
 
@@ -21,8 +22,8 @@ PERCENT = 80
 
 
 def _shingles(line: str) -> F.Column:
-    """The characters from each word on; a line with a word has one at least."""
-    return F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"), F.lit(1))
+    """The strings of ``SHINGLE`` characters from each place on, or a shorter line as a whole."""
+    return F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?=(.{{{SHINGLE}}}|\A.{{1,{SHINGLE - 1}}}\z))."), F.lit(1))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
@@ -44,15 +45,20 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The candidate pairs whose sets have a Jaccard similarity of ``PERCENT`` or more."""
-    # sets that differ too much in size can't be similar: those pairs go before any set is moved
-    sizes = sets.select("id", F.size("set").alias("n")).distinct()
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The candidate pairs whose sets have a Jaccard similarity of ``PERCENT`` or more.
+
+    ``texts`` has each line's id, text and number of different shingles.
+    """
+    # sets that differ too much in size can't be similar: those pairs go before any text is moved
+    sizes = texts.select("id", "n").distinct()
     sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-    able = sized.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).select("a", "b").distinct()
-    both = able.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    counted = both.select("a", "b", shared.alias("n"), (F.size("set_a") + F.size("set_b")).alias("total"))
+    able = sized.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).distinct()
+    # a set is many times as large as its line, so the lines are moved
+    lines = texts.select("id", "line")
+    both = able.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
+    shared = F.size(F.array_intersect(_shingles("line_a"), _shingles("line_b")))
+    counted = both.select("a", "b", shared.alias("n"), (F.col("n_a") + F.col("n_b")).alias("total"))
     return counted.where(100 * F.col("n") >= PERCENT * (F.col("total") - F.col("n"))).select("a", "b")
 
 
@@ -70,10 +76,10 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     placed = classes.select(F.col("first").alias("doc"), F.lit(1).alias("n_shingles"), F.explode("bands").alias("bucket"))
     members = bucket_members(placed)
     near = members.select("doc.*").distinct()
-    sets = _lines(docs, key, text).join(near, ["doc", "line_no"])
-    hashes = F.array_distinct(F.transform(_shingles("line"), lambda s: F.xxhash64(s)))
-    sets = stored(sets.select(F.struct("doc", "line_no").alias("id"), hashes.alias("set")), "line-sets")
-    labels = link_members(members, lambda pairs: _similar(pairs, sets), 0)
+    compared = _lines(docs, key, text).join(near, ["doc", "line_no"])
+    n_shingles = F.size(F.array_distinct(_shingles("line")))
+    texts = stored(compared.select(F.struct("doc", "line_no").alias("id"), "line", n_shingles.alias("n")), "line-texts")
+    labels = link_members(members, lambda pairs: _similar(pairs, texts), 0)
     kept = classes.select("h", "check", "first")
     if labels is not None:
         kept = kept.join(labels.withColumnRenamed("node", "first"), "first", "left").select(

@@ -101,3 +101,27 @@ def test_keeps_one_of_each_group_of_similar_lines(documents):
     assert counts == {0: (2, []), 1: (0, []), 2: (2, [0]), 3: (1, [0]), 4: (0, []), 5: (3, [1, 2])}
     left = {r.doc_id: r.text for r in similar_lines.drop_repeated_lines(docs).collect()}
     assert left == {0: f"{first}\nown line one", 1: None, 2: f"\n{second}", 4: "", 5: "other"}
+
+
+def test_compares_whole_lines(documents):
+    unbroken = "".join(VOCABULARY[:40])
+    lines = [
+        "https://www.example.com/a",
+        "https://www.other.org/b",
+        "昨日は雨が降っていたので家で本を読みました",
+        "昨日は雨が降っていたのに山まで歩きました",
+        unbroken,
+        unbroken[:100] + "#" + unbroken[101:],
+        unbroken[:20] + "".join(VOCABULARY[40:80]),
+        "short",
+        "shore",
+        *(edited(BASE, every) for every in (20, 30, 40, 50, 70, 90)),
+        BASE,
+        BASE + " and an end",
+    ]
+    size = similar_lines.SHINGLE
+    sets = [{line[i : i + size] for i in range(max(1, len(line) - size + 1))} for line in lines]
+    want = components(sets, similar_lines.PERCENT)
+    assert want[:9] == [0, 1, 2, 3, 4, 4, 6, 7, 8]
+    dropped = {r.doc for r in similar_lines.find_repeated_lines(documents(lines)).collect()}
+    assert dropped == {i for i, first in enumerate(want) if first != i}
