@@ -3,8 +3,8 @@
 Two Markov models give the probability of each character after the one before
 it, in random strings (keys, hashes) and in ordinary words and identifiers.  A
 long token whose log-likelihood ratio favours the random model is a secret.
-Both models are trained here from labelled samples.  Everything is a DataFrame
-operation.
+The first is trained on made-up strings, the second on the words of all
+documents.  Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
@@ -27,33 +27,33 @@ TOKEN = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,})"
 KINDS = (*KNOWN, LEARNT)
 #: Log-likelihood ratio from which a token is random.
 THRESHOLD = 20.0
-#: Documents whose words train the model of ordinary text, and random strings made for the other.
-SAMPLE_DOCUMENTS, SAMPLE_STRINGS = 2000, 5000
+#: Random strings made for training.
+SAMPLE_STRINGS = 5000
 _ALPHABET = 66
 
 
 def _transitions(strings: DataFrame) -> DataFrame:
-    """How often each character follows another, by label."""
+    """How often each character follows another, by label; a string counts ``n`` times."""
     pairs = F.explode(F.regexp_extract_all("s", F.lit("(?=([A-Za-z0-9+/_-]{2}))"), F.lit(1))).alias("pair")
-    return strings.select("label", pairs).groupBy("label", "pair").agg(F.count("*").alias("n"))
+    return strings.select("label", "n", pairs).groupBy("label", "pair").agg(F.sum("n").alias("n"))
 
 
-def labelled_strings(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Training strings (label, s): digests in three spellings are random, a corpus sample is ordinary.
+def labelled_strings(docs: DataFrame, text: str) -> DataFrame:
+    """Training strings (label, s, n): digests in three spellings are random, the corpus is ordinary.
 
-    The sample is the ``SAMPLE_DOCUMENTS`` texts of least key.  Words also occur in
-    capitals, and joined as in identifiers.
+    Each different word of the corpus comes once, with its number of occurrences.
+    Words also occur in capitals, and joined as in identifiers.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
     coded = F.translate(F.base64(F.unhex(digest)), "=", "")
     made = docs.sparkSession.range(SAMPLE_STRINGS)
-    random = made.select(F.lit(1).alias("label"), F.explode(F.array(digest, coded, F.upper(coded))).alias("s"))
-    sample = docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("s")).orderBy(key).limit(SAMPLE_DOCUMENTS)
+    random = made.select(F.lit(1).alias("label"), F.explode(F.array(digest, coded, F.upper(coded))).alias("s"), F.lit(1).cast("bigint").alias("n"))
     # secrets of known form aren't ordinary text
-    plain = F.regexp_replace("s", "|".join(f"(?:{pattern})" for pattern, _ in KNOWN.values()), " ")
-    joined = F.regexp_replace(plain, "[^A-Za-z0-9]+", "_")
-    ordinary = sample.select(F.lit(0).alias("label"), F.explode(F.array(plain, F.upper(plain), joined, F.initcap(plain))).alias("s"))
-    return random.unionByName(ordinary)
+    plain = F.regexp_replace(text, "|".join(f"(?:{pattern})" for pattern, _ in KNOWN.values()), " ")
+    words = docs.select(F.explode(F.split(plain, r"\s+")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    joined = F.regexp_replace(F.concat(F.lit(" "), "word", F.lit(" ")), "[^A-Za-z0-9]+", "_")
+    spellings = F.array("word", F.upper("word"), joined, F.initcap("word"))
+    return random.unionByName(words.select(F.lit(0).alias("label"), F.explode(spellings).alias("s"), "n"))
 
 
 def train(strings: DataFrame) -> list[float]:
@@ -108,7 +108,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     retried.  Random tokens count only where they overlap no known form.  A null or
     empty text has none.
     """
-    ratios = train(labelled_strings(docs, key, text))
+    ratios = train(labelled_strings(docs, text))
     patterns = [pattern for pattern, _ in KNOWN.values()] + [TOKEN]
     body = F.col(text)
     found = docs.select(F.col(key).alias("doc"), F.inline(F.concat(*(_matches(body, p, i) for i, p in enumerate(patterns)))))
