@@ -97,9 +97,8 @@ def _traits(span: str, n_words: int) -> tuple[str, ...]:
     return tuple(out)
 
 
-def _candidates(words: list[str]) -> list[list[tuple[int, tuple[str, ...]]]]:
+def _candidates(words: list[str]) -> Iterator[list[tuple[int, tuple[str, ...]]]]:
     """For each end, the (start, traits) of the spans that may end there."""
-    out = []
     for end in range(1, len(words) + 1):
         own = []
         for start in range(end - 1, max(-1, end - 1 - MAX_WORDS), -1):
@@ -107,8 +106,7 @@ def _candidates(words: list[str]) -> list[list[tuple[int, tuple[str, ...]]]]:
             if len(span) > MAX_CHARS and start < end - 1:
                 break
             own.append((start, _traits(span[: MAX_CHARS + 1], end - start)))
-        out.append(own)
-    return out
+        yield own
 
 
 def _options(start: int, end: int, traits: tuple[str, ...], weights: dict) -> Iterator[tuple[str, float]]:
@@ -188,7 +186,7 @@ def trained(n: int = 300, rounds: int = 12) -> dict:
             words += own
             for t in _traits(text, len(own)):
                 truth[label, t] += 1
-        data.append((_candidates(words), truth))
+        data.append((list(_candidates(words)), truth))
     weights: dict = defaultdict(float)
     for i in range(rounds):
         rate = 0.5 / (1 + i / 4)
@@ -214,7 +212,7 @@ def learnt_spans(text: str, known: list[Span], weights: dict) -> list[Span]:
         run.clear()
 
     for m in _MARKED.finditer(text):
-        if run and (m.start() != run[-1].end() + 1 or text[m.start() - 1] == "\n" or len(run) == 64):
+        if run and (m.start() != run[-1].end() + 1 or text[m.start() - 1] == "\n"):
             judge()
         run.append(m)
     if run:
