@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Elements whose content is no text of the page.
-_UNSEEN = "script|style|noscript|template|title|textarea|select|svg|iframe|object|head"
+#: Elements whose content is no text of the page.  Raw text without an end tag runs to the end of the page.
+_RAW = "script|style|title|textarea|iframe"
+_UNSEEN = frozenset("noscript template select svg object".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = frozenset(("article", "main"))
 _ASIDE = frozenset("nav header footer aside form menu dialog button".split())
@@ -35,7 +36,7 @@ _NAMES = re.compile(
 )
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
-    rf"|<({_UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    rf"|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -45,6 +46,22 @@ _SPACE = re.compile(r"\s+")
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "in_aside")
 
 
+def _unseen(tags: list[re.Match]) -> dict[int, int]:
+    """Places in ``tags`` where an unseen element starts, with that of its end tag; one without an end tag is empty."""
+    begun: dict[str, list[int]] = {tag: [] for tag in _UNSEEN}
+    out = {}
+    for i, found in enumerate(tags):
+        tag = (found[3] or "").lower()
+        if tag not in _UNSEEN:
+            continue
+        if not found[2]:
+            if tag != "svg" or not found[4].endswith("/"):
+                begun[tag].append(i)
+        elif begun[tag]:
+            out[begun[tag].pop()] = i
+    return out
+
+
 class Block(NamedTuple):
     text: str
     words: int
@@ -85,7 +102,11 @@ def blocks(page: str | None) -> list[Block]:
             words, linked = words + n, linked + n * (link > 0)
 
     at = 0
-    for found in _MARKUP.finditer(page):
+    tags = list(_MARKUP.finditer(page))
+    unseen, upto = _unseen(tags), -1
+    for i, found in enumerate(tags):
+        if i <= upto:
+            continue
         add(page[at : found.start()])
         at = found.end()
         tag = (found[3] or found[1] or "").lower()
@@ -98,7 +119,10 @@ def blocks(page: str | None) -> list[Block]:
                 link = 0 if found[2] else 1
             continue
         end_block()
-        if found[1] or tag in _VOID:
+        if i in unseen:
+            upto = unseen[i]
+            at = tags[upto].end()
+        if found[1] or tag in _VOID or tag in _UNSEEN:
             continue
         if found[2]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
@@ -109,7 +133,7 @@ def blocks(page: str | None) -> list[Block]:
             names = " ".join(a or b or c for a, b, c in _LABEL.findall(found[4] or ""))
             if tag in _MAIN:
                 region = "aside" if region == "aside" or _NAMES.search(names) else "main"
-            elif tag in _ASIDE and not (tag == "header" and region == "main") or _NAMES.search(names) and tag not in ("html", "body"):
+            elif tag in _ASIDE and not (tag == "header" and region == "main") or _NAMES.search(names) and tag not in ("html", "head", "body"):
                 region = "aside"
             stack.append((tag, region))
     add(page[at:])
