@@ -34,6 +34,8 @@ _NAMES = re.compile(
     r"|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|reply|login|signup)(?:$|[\s_-])",
     re.I,
 )
+#: Names that tell what a page has or lacks, not what an element is.
+_LAYOUT = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*", re.I)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
     rf"|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
@@ -75,7 +77,8 @@ def blocks(page: str | None) -> list[Block]:
 
     The innermost element that names a region decides it: ``article`` and
     ``main``, or navigation, forms, adverts and the like by tag or by class.  A
-    ``header`` within an article belongs to it.
+    ``header`` within an article belongs to it.  An article within an aside is
+    part of the aside, unless only the class of a wrapper around it says so.
     """
     page = page or ""
     out: list[Block] = []
@@ -89,7 +92,7 @@ def blocks(page: str | None) -> list[Block]:
         text = _SPACE.sub(" ", "".join(parts)).strip()
         if text:
             region = stack[-1][1] if stack else ""
-            out.append(Block(text, words, min(1.0, linked / words) if words else 0.0, region == "main", region == "aside"))
+            out.append(Block(text, words, min(1.0, linked / words) if words else 0.0, region == "main", region in ("aside", "wrapper")))
         parts.clear()
         words = linked = 0
 
@@ -131,10 +134,13 @@ def blocks(page: str | None) -> list[Block]:
         elif tag not in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):  # often left open
             region = stack[-1][1] if stack else ""
             names = " ".join(a or b or c for a, b, c in _LABEL.findall(found[4] or ""))
+            named = _NAMES.search(_LAYOUT.sub("", names))
             if tag in _MAIN:
-                region = "aside" if region == "aside" or _NAMES.search(names) else "main"
-            elif tag in _ASIDE and not (tag == "header" and region == "main") or _NAMES.search(names) and tag not in ("html", "head", "body"):
+                region = "aside" if region == "aside" or named else "main"
+            elif tag in _ASIDE and not (tag == "header" and region == "main"):
                 region = "aside"
+            elif named and tag not in ("html", "head", "body"):
+                region = "wrapper" if region in ("", "wrapper") else "aside"
             stack.append((tag, region))
     add(page[at:])
     end_block()
