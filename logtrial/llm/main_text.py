@@ -9,6 +9,7 @@ example blocks, keeps the blocks of the article.
 from __future__ import annotations
 
 import html
+import random
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -155,19 +156,42 @@ def features(found: list[Block]) -> np.ndarray:
     return np.hstack([own, np.vstack([edge, own[:-1]])[: len(own)], np.vstack([own[1:], edge])[: len(own)], region])
 
 
-#: Labelled blocks, made up for training: FEATURES, then 1 for main text.
-EXAMPLES = np.array(
-    [
-        # pages that mark their article: all of it is main text, down to one-word paragraphs
-        *[(w, l, b, 0, a, 0, 1, 0, 1) for w, l, b, a in [(1, 0, 9, 40), (2, 0, 60, 3), (8, 0, 4, 55), (12, 0.5, 80, 30), (60, 0, 10, 90), (150, 0.1, 60, 20), (5, 1, 40, 40), (3, 0, 0, 12), (90, 0, 7, 0)]],
-        # regions of menus, adverts, footers, notices and comments, however long
-        *[(w, l, b, c, a, d, 0, 1, 0) for w, l, b, c, a, d in [(1, 1, 0, 0, 1, 1), (2, 1, 1, 1, 1, 1), (4, 0, 1, 1, 10, 0), (9, 0, 50, 0, 0, 0), (30, 0, 4, 1, 12, 0), (70, 0, 9, 0, 60, 0), (120, 0.1, 80, 0, 40, 0), (14, 0.3, 100, 0, 0, 0)]],
-        # pages without such marks: running text among other running text, and linked or short lines apart from it
-        *[(w, l, b, 0, a, 0, 0, 0, 1) for w, l, b, a in [(40, 0, 8, 60), (25, 0, 70, 30), (90, 0.05, 50, 80), (160, 0.1, 40, 4), (30, 0.1, 35, 50), (18, 0, 45, 60), (11, 0, 50, 40), (45, 0, 3, 50), (70, 0, 1, 0)]],
-        *[(w, l, b, c, a, d, 0, 0, 0) for w, l, b, c, a, d in [(1, 1, 0, 0, 2, 1), (3, 1, 2, 1, 2, 1), (6, 0.9, 3, 1, 5, 1), (2, 0, 3, 1, 4, 1), (5, 0, 6, 0.8, 0, 0), (20, 0.8, 5, 1, 9, 1), (4, 0, 2, 1, 3, 0), (7, 0, 5, 0, 3, 1), (4, 1, 70, 0, 3, 1), (2, 1, 60, 0, 0, 0), (6, 0.9, 90, 0, 4, 1)]],
-    ],
-    float,
-)
+def examples(n: int, seed: int = 5) -> np.ndarray:
+    """Labelled blocks of n made-up pages for training: ``FEATURES``, then 1 for main text.
+
+    Half of the pages mark their article, and half their menus and footers.
+    Paragraphs of any length may close an article.  Adverts, notices and comments
+    are marked and as long as paragraphs.
+    """
+    rng = random.Random(seed)
+    rows = []
+    for _ in range(n):
+        in_article, marked = rng.random() < 0.5, rng.random() < 0.5
+        page: list[tuple[Block, int]] = []
+
+        def put(low: int, high: int, links: float, main: bool = False, aside: bool = False) -> None:
+            page.append((Block("", rng.randint(low, high), links, main and in_article, aside), int(main)))
+
+        def asides() -> None:
+            for _ in range(rng.choice((0, 0, 1, 3))):
+                put(*rng.choice(((1, 12), (12, 50), (50, 250))), rng.choice((0, 0, 0.1, 0.5, 1)), aside=True)
+
+        for _ in range(rng.randrange(8)):
+            put(1, 4, 1, aside=marked)
+        asides()
+        put(3, 12, 0, main=True)
+        for _ in range(rng.randrange(10)):
+            put(*rng.choice(((3, 12), (12, 50), (50, 200))), rng.choice((0, 0, 0.05, 0.2)), main=True)
+            if rng.random() < 0.1:
+                asides()
+        put(*rng.choice(((12, 50), (50, 200))), rng.choice((0, 0, 0.1)), main=True)
+        asides()
+        for _ in range(rng.randrange(5)):
+            put(2, 11, rng.choice((0.8, 1)), aside=marked)
+        for _ in range(rng.randrange(3)):
+            put(2, 9, rng.choice((0, 0.5, 1)), aside=marked)
+        rows.append(np.column_stack([features([block for block, _ in page]), [label for _, label in page]]))
+    return np.vstack(rows)
 
 
 def grow(rows: np.ndarray, depth: int = 4):
@@ -199,7 +223,7 @@ def judge(tree, rows: np.ndarray) -> np.ndarray:
 
 @cache
 def default_tree():
-    return grow(EXAMPLES)
+    return grow(examples(400), depth=8)
 
 
 def main_text(page: str | None, tree=None) -> str:
