@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from logtrial.llm import (
     decontaminate,
     id_files,
+    languages,
     main_text,
     near_duplicates,
     packing,
     personal_data,
     quality,
     repeated_substrings,
+    resampling,
     secrets,
     similar_lines,
 )
@@ -102,3 +104,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"), ["page_id", "url"])
     return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts."""
+    drawn = resampling.draw(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from the labels of three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.learn(docs.where(~held_out))
+    return languages.predict(docs, model, carry=["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
