@@ -147,33 +147,40 @@ def address_visits(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return visits.agg(F.min("time").alias("visit_start"), F.max("time").alias("visit_end"), F.sum("n").alias("lines")).drop("_visit")
 
 
+def timed_lines(lines: DataFrame) -> DataFrame:
+    """Each numbered line's written time, also in microseconds as ``t_us``; null if it has none.
+
+    Rows sharing (file, line number) are copies, so duplicates are dropped after
+    the projection, shuffling three small columns instead of lines.  Lines
+    without a valid time stay in: filtering them here would copy the field
+    parser into a pushed-down filter.
+    """
+    timed = timed_fields(lines, ["source", "line_no"]).select("source", "line_no", "time").dropDuplicates(["source", "line_no"])
+    return timed.select("source", "line_no", "time", tf.ntz_micros("time").alias("t_us"))
+
+
+def late_among(timed: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
+    """The rows of a written table of timed lines that are earlier than one before them.
+
+    The running maximum is computed per (file, block of line numbers) and then
+    across blocks, so one very large file is still spread over many tasks.  A
+    column ``high_us`` gives the greatest time on lines that came before the table's.
+    """
+    prior = running_aggregate(timed, ["source"], "line_no", "t_us", "max", inclusive=False, bucket_size=bucket_lines, out="prior_us")
+    if "high_us" in timed.columns:
+        prior = prior.withColumn("prior_us", F.greatest("prior_us", "high_us"))
+    lag = ((F.col("prior_us") - F.col("t_us")) / F.lit(1_000_000)).cast("long")
+    return prior.where(F.col("t_us") < F.col("prior_us")).select("source", "line_no", "time", lag.alias("lag_seconds"))
+
+
 def late_lines(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
     """Lines written with a time earlier than some earlier line of the same file.
 
-    ``lag_seconds`` is the greatest earlier time minus the line's time.  The
-    running maximum is computed per (file, block of line numbers) and then
-    across blocks, so one very large file is still spread over many tasks.
+    ``lag_seconds`` is the greatest earlier time minus the line's time.  Both
+    branches of the running maximum read the timed lines, so these are
+    checkpointed and each line is parsed once.
     """
-    # Rows sharing (file, line number) are copies, so duplicates are dropped
-    # after the projection, shuffling three small columns instead of lines.
-    # Lines without a valid time stay in with a null time: the running
-    # maximum ignores them and the final comparison drops them.  Filtering
-    # them early would copy the field parser into a pushed-down filter.
-    timed = timed_fields(lines, ["source", "line_no"]).select("source", "line_no", "time").dropDuplicates(
-        ["source", "line_no"]
-    )
-    # Both branches of the running maximum read this table; checkpointing the
-    # three small columns parses each line once instead of once per branch.
-    timed = timed.select("source", "line_no", "time", tf.ntz_micros("time").alias("t_us")).checkpoint()
-    prior = running_aggregate(
-        timed, ["source"], "line_no", "t_us", "max", inclusive=False, bucket_size=bucket_lines, out="prior_us"
-    )
-    return prior.where(F.col("t_us") < F.col("prior_us")).select(
-        "source",
-        "line_no",
-        "time",
-        ((F.col("prior_us") - F.col("t_us")) / F.lit(1_000_000)).cast("long").alias("lag_seconds"),
-    )
+    return late_among(timed_lines(lines).checkpoint(), bucket_lines)
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:

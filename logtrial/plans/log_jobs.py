@@ -42,6 +42,11 @@ def ip_counts(spark: SparkSession, data_dir: str, instances: list[str] | None =
     return logs.count_ip_hits(logs.txt_files(lines))
 
 
+def with_address(lines: DataFrame) -> DataFrame:
+    """Input set and first address of each line."""
+    return lines.select("instance", ipf.first_ipv4("line").alias("word"))
+
+
 def describe_addresses(counts: DataFrame, on_invalid: str = "null") -> DataFrame:
     """The seven description columns of each counted address (count dropped)."""
     info = ipf.strict_ip_info("word") if on_invalid == "error" else ipf.ip_info("word")
@@ -80,7 +85,7 @@ def run_ip_traffic(
     counts = spark.read.parquet(counts_path)
     with ThreadPoolExecutor(max_workers=2) as pool:
         csv_job = pool.submit(sinks.write_csv, describe_addresses(counts, on_invalid), f"{out_dir}/ip_dataset")
-        store_job = pool.submit(sinks.write_upsert, stored, counts, ["word"], f"{out_dir}/store")
+        store_job = pool.submit(sinks.write_upsert, stored, counts, ["word"], f"{out_dir}/store", True)
         csv_path, store_path = csv_job.result(), store_job.result()
     return {"counts": counts_path, "ip_dataset": csv_path, "store": store_path}
 
@@ -224,9 +229,9 @@ def sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert fresh counts into the keyed store, twice; the snapshot is read back."""
     out = new_output_dir(spark, "upsert")
     stored = read_table(spark, data_dir, IP_HIT_STORE)
-    fresh = ip_counts(spark, data_dir)
-    first = sinks.write_upsert(stored, fresh, ["word"], f"{out}/snapshot-1")
-    second = sinks.write_upsert(spark.read.parquet(first), fresh, ["word"], f"{out}/snapshot-2")
+    fresh = spark.read.parquet(sinks.write_overwrite(ip_counts(spark, data_dir), f"{out}/counts"))
+    first = sinks.write_upsert(stored, fresh, ["word"], f"{out}/snapshot-1", unique=True)
+    second = sinks.write_upsert(spark.read.parquet(first), fresh, ["word"], f"{out}/snapshot-2", unique=True)
     return spark.read.parquet(second)
 
 

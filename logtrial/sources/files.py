@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from logtrial.functions import text as tf
 
 
-def file_base_name(path_col: str = "_metadata.file_path") -> F.Column:
+def file_base_name(path_col: str = "_metadata.file_path", place: int = -1) -> F.Column:
     """Base name of a file path, decoded from the URL form Spark reports.
 
     A literal '+' is protected before decoding, so 'a+b.txt' stays 'a+b.txt'.
+    With ``place`` -2 it is the name of the folder that holds the file.
     """
-    last = F.element_at(F.split(F.col(path_col), "/"), -1)
+    last = F.element_at(F.split(F.col(path_col), "/"), place)
     return F.url_decode(F.replace(last, F.lit("+"), F.lit("%2B")))
 
 
@@ -32,6 +33,17 @@ def read_text_with_source(spark: SparkSession, path: str, recursive: bool = Fals
     return reader.text(path).select(file_base_name().alias("source"), F.col("value").alias("line"))
 
 
+def read_input_sets(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
+    """Rows (instance, source, line) of the visible files in the subfolders of ``folder``.
+
+    ``instance`` is the name of the subfolder.  Lines end at LF, CR or CRLF.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    tagged = reader.text(folder).select(file_base_name(place=-2).alias("instance"), file_base_name().alias("source"), F.col("value").alias("line"))
+    # Spark's reader leaves out most hidden files, but not those with a '=' in their name
+    return tagged.where(~F.substring("source", 1, 1).isin("_", "."))
+
+
 def read_delimited_log(spark: SparkSession, path: str) -> DataFrame:
     """Headerless, space-separated log files as five text columns ``_c0``.."_c4"."""
     lines = spark.read.text(path).where(~tf.is_blank("value"))
