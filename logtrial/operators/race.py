@@ -11,6 +11,11 @@ A failed run keeps its penalty cost, so it ranks last.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,39 +165,9 @@ def best_so_far(c: DataFrame) -> DataFrame:
     the first ``s`` instances; ranks and rank sums are taken among them, and
     the leader has the lowest rank sum, then lowest mean cost, then lowest id.
     A step at which no configuration is complete has no leader and no row.
-    Each cell is replicated only for the steps where its configuration is
-    still complete, so the work per configuration is bounded by its instances.
+    This is a replay in which nobody is tested.
     """
-    steps = (
-        c.select(EXP, INST)
-        .distinct()
-        .withColumn("step", F.dense_rank().over(Window.partitionBy(EXP).orderBy(INST)).cast("int"))
-    )
-    sc = c.join(steps, [EXP, INST])
-    # Length of each configuration's unbroken run of steps from the first one.
-    rn = F.row_number().over(Window.partitionBy(EXP, CFG).orderBy("step"))
-    lead = sc.withColumn("_rn", rn).groupBy(EXP, CFG).agg(
-        F.max(F.when(F.col("_rn") == F.col("step"), F.col("step"))).alias("_last")
-    )
-    grown = (
-        sc.join(lead, [EXP, CFG])
-        .where(F.col("step") <= F.col("_last"))
-        .select(EXP, CFG, "step", "cost", F.explode(F.sequence(F.col("step"), F.col("_last"))).alias("at"))
-    )
-    ranked = rank_cells(grown, [EXP, "at", "step"])
-    sums = ranked.groupBy(EXP, "at", CFG).agg(F.sum("rank").alias("rank_sum"), F.avg("cost").alias("mean_cost"))
-    leaders = sums.groupBy(EXP, "at").agg(
-        F.min(F.struct("rank_sum", "mean_cost", CFG)).alias("_b"),
-        F.count(F.lit(1)).cast("int").alias("alive"),
-    )
-    return steps.join(leaders.withColumnRenamed("at", "step"), [EXP, "step"]).select(
-        EXP,
-        "step",
-        INST,
-        F.col("alive").cast("int").alias("alive"),
-        F.col(f"_b.{CFG}").alias("best_id"),
-        F.col("_b.mean_cost").alias("mean_best"),
-    )
+    return race_replay(c, min_instances=None).where("alive > 0").select(EXP, "step", INST, "alive", "best_id", "mean_best")
 
 
 def elite_configurations(scores: DataFrame, limit: int = 5) -> DataFrame:
@@ -380,7 +355,52 @@ def run_time_quantiles(trials: DataFrame, accuracy: int = 10000) -> DataFrame:
     return ok.groupBy(EXP).agg(q.alias("_q")).select(EXP, F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def race_replay(c: DataFrame, confidence: float = 0.95, min_instances: int = 5) -> DataFrame:
+def _ranks(costs: np.ndarray) -> np.ndarray:
+    """Ranks within each column; ties share the mean rank."""
+    ordered = np.sort(costs, axis=0)
+    places = [np.searchsorted(own, x, "left") + np.searchsorted(own, x, "right") + 1 for own, x in zip(ordered.T, costs.T)]
+    return np.array(places).T / 2
+
+
+def _replay(costs: np.ndarray, ids: np.ndarray, confidence: float, min_instances: int | None) -> Iterator[tuple]:
+    """One row per instance (column) of an experiment; a missing cell is NaN.
+
+    Sums are carried on.  They are only taken anew when configurations leave,
+    which changes the ranks of the others.
+    """
+
+    def tally(left: np.ndarray, start: int, end: int) -> np.ndarray:
+        """Rank sums, sums of squared ranks and sums of costs over some instances."""
+        own = costs[left, start:end]
+        ranks = _ranks(own)
+        return np.array([ranks.sum(axis=1), (ranks**2).sum(axis=1), own.sum(axis=1)])
+
+    left, known = np.arange(len(ids)), 0
+    sums = np.zeros((3, len(ids)))
+    for n in range(1, costs.shape[1] + 1):
+        has_cell = ~np.isnan(costs[left, n - 1])
+        if not has_cell.all():
+            left, known, sums = left[has_cell], 0, np.zeros((3, int(has_cell.sum())))
+        if not len(left):
+            yield 0, 0, None, False, None, None, None, None
+            continue
+        sums, known = sums + tally(left, known, n), n
+        k, a, b = len(left), float(sums[1].sum()), float((sums[0] ** 2).sum())
+        below = a - n * k * (k + 1) ** 2 / 4
+        t = (k - 1) * (b - n * n * k * (k + 1) ** 2 / 4) / below if k >= 2 and below else None
+        rejected = min_instances is not None and n >= min_instances and t is not None and t > stats.chi2_ppf(confidence, k - 1)
+        best = min(zip(sums[0], sums[2] / n, ids[left]))
+        freedom, spread = (n - 1) * (k - 1), n * a - b
+        if rejected and freedom > 0 and spread > 0:
+            near = sums[0] - sums[0].min() <= stats.t_ppf(1 - (1 - confidence) / 2, freedom) * math.sqrt(2 * spread / freedom)
+            if not near.all():
+                left = left[near]
+                sums = tally(left, 0, n)
+        after = min(zip(sums[0], sums[2] / n, ids[left]))
+        yield len(left), k - len(left), t, rejected, int(best[2]), float(best[1]), int(after[2]), float(after[1])
+
+
+def race_replay(c: DataFrame, confidence: float = 0.95, min_instances: int | None = 5) -> DataFrame:
     """Replay racing over recorded cells: test, discard, continue with survivors.
 
     Instances are taken in ``instance_id`` order within each experiment.  At
@@ -389,66 +409,74 @@ def race_replay(c: DataFrame, confidence: float = 0.95, min_instances: int = 5)
     rejecting Friedman test over the survivors' first ``s`` instances drops
     those whose rank sum trails the best by more than the allowed gap (as in
     :func:`race_survivors`).  One row per (experiment, step): survivors,
-    discarded count, statistic, decision, leader and its mean cost.
+    discarded count, statistic, decision, leader and its mean cost, and the same for
+    the leader when only the survivors are ranked.
 
-    Each step depends on the survivors of the one before, so the driver loops
-    over step numbers (up to the longest experiment).  Every iteration is a
-    set of joins and windows over all experiments at once, and the small
-    alive set is checkpointed between iterations to keep the lineage short.
+    Each step depends on the survivors of the one before, so an experiment is replayed
+    in one task.  Its cells are few: the tuner runs an experiment's trials one at a
+    time, within a budget of some hundreds.  Without ``min_instances`` nobody is tested.
     """
-    steps = (
-        c.select(EXP, INST)
-        .distinct()
-        .withColumn("step", F.dense_rank().over(Window.partitionBy(EXP).orderBy(INST)).cast("int"))
+
+    def replay(cells: pa.Table) -> pa.Table:
+        instances, step = np.unique(cells[INST].to_numpy(), return_inverse=True)
+        ids, row = np.unique(cells[CFG].to_numpy(), return_inverse=True)
+        costs = np.full((len(ids), len(instances)), np.nan)
+        costs[row, step] = cells["cost"].to_numpy()
+        alive, discarded, t, rejected, best, mean, best_left, mean_left = zip(*_replay(costs, ids, confidence, min_instances))
+        n = len(instances)
+        columns = [
+            pa.array([cells[EXP][0].as_py()] * n, pa.int64()), pa.array(range(1, n + 1), pa.int32()), pa.array(instances, pa.int64()),
+            pa.array(alive, pa.int32()), pa.array(discarded, pa.int32()), pa.array(t, pa.float64()), pa.array(rejected, pa.bool_()),
+            pa.array(best, pa.int64()), pa.array(mean, pa.float64()), pa.array(best_left, pa.int64()), pa.array(mean_left, pa.float64()),
+        ]
+        return pa.table(columns, names=[EXP, "step", INST, "alive", "discarded", "t", "rejected", "best_id", "mean_best", "best_left", "mean_left"])
+
+    rows = f"{EXP} bigint, step int, {INST} bigint, alive int, discarded int, t double, rejected boolean"
+    leaders = "best_id bigint, mean_best double, best_left bigint, mean_left double"
+    return c.select(EXP, CFG, INST, "cost").groupBy(EXP).applyInArrow(replay, f"{rows}, {leaders}")
+
+
+def compare_with_transcript(replay: DataFrame, steps: DataFrame) -> DataFrame:
+    """Replayed steps beside those that the tuner printed for the same experiments.
+
+    ``steps`` are the step rows of transcripts whose ``file`` is the experiment's id.
+    Of several lines for one instance the last counts.
+    """
+    last = F.max_by(F.struct("alive", "best_id", "mean_best"), "line_no").alias("printed")
+    printed = steps.groupBy(F.col("file").alias(EXP), F.col("step").cast("bigint").alias(INST)).agg(last)
+    ours = replay.where("alive > 0").select(EXP, INST, F.struct("alive", F.col("best_left").alias("best_id"), F.col("mean_left").alias("mean_best")).alias("replayed"))
+    both = printed.join(ours.join(printed.select(EXP).distinct(), EXP, "left_semi"), [EXP, INST], "full")
+    agrees = (F.col("printed.alive") == F.col("replayed.alive")) & (F.col("printed.best_id") == F.col("replayed.best_id"))
+    return both.select(
+        EXP,
+        INST,
+        F.col("printed.alive").alias("printed_alive"),
+        F.col("replayed.alive").alias("replayed_alive"),
+        F.col("printed.best_id").cast("bigint").alias("printed_best"),
+        F.col("replayed.best_id").alias("replayed_best"),
+        F.col("printed.mean_best").alias("printed_mean"),
+        F.col("replayed.mean_best").alias("replayed_mean"),
+        F.coalesce(agrees, F.lit(False)).alias("agrees"),
     )
-    sc = c.join(steps, [EXP, INST]).select(EXP, CFG, INST, "step", "cost").checkpoint()
-    last_step = sc.agg(F.max("step")).first()[0] or 0
-    alive = sc.select(EXP, CFG).distinct()
-    rows = []
-    for s in range(1, last_step + 1):
-        alive = alive.join(sc.where(F.col("step") == s).select(EXP, CFG), [EXP, CFG], "left_semi")
-        upto = sc.where(F.col("step") <= s).join(alive, [EXP, CFG], "left_semi")
-        scores = score_configurations(rank_cells(upto, [EXP, "step"]))
-        tests = friedman_test(scores, confidence, min_instances)
-        verdict = race_survivors(scores, tests, confidence).checkpoint()
-        kept = verdict.where(F.col("alive"))
-        summary = verdict.groupBy(EXP).agg(
-            F.sum(F.col("alive").cast("int")).cast("int").alias("alive"),
-            F.sum((~F.col("alive")).cast("int")).cast("int").alias("discarded"),
-        )
-        leader = kept.groupBy(EXP).agg(F.min(F.struct("rank_sum", "mean_cost", CFG)).alias("_b"))
-        step_row = (
-            steps.where(F.col("step") == s)
-            .join(tests.select(EXP, "t", "rejected"), EXP, "left")
-            .join(summary, EXP, "left")
-            .join(leader, EXP, "left")
-            .select(
-                EXP,
-                "step",
-                INST,
-                F.coalesce("alive", F.lit(0)).cast("int").alias("alive"),
-                F.coalesce("discarded", F.lit(0)).cast("int").alias("discarded"),
-                "t",
-                F.coalesce("rejected", F.lit(False)).alias("rejected"),
-                F.col(f"_b.{CFG}").alias("best_id"),
-                F.col("_b.mean_cost").alias("mean_best"),
-            )
-        )
-        rows.append(step_row)
-        alive = kept.select(EXP, CFG)
-    if not rows:
-        return steps.select(
-            EXP,
-            "step",
-            INST,
-            F.lit(0).alias("alive"),
-            F.lit(0).alias("discarded"),
-            F.lit(None).cast("double").alias("t"),
-            F.lit(False).alias("rejected"),
-            F.lit(None).cast("long").alias("best_id"),
-            F.lit(None).cast("double").alias("mean_best"),
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+
+
+def elitist_survivors(scores: DataFrame, configurations: DataFrame, confidence: float = 0.95, min_instances: int = 5) -> DataFrame:
+    """One elimination round in which parents of other configurations are protected.
+
+    ``marker`` is the tuner's sign for the step: ``.`` all are elite, ``x`` too few
+    instances for a test, ``-`` some are dropped, ``!`` only elites would be, ``=`` nobody.
+    """
+    own_child = F.col("parent_id") == F.col(CFG)
+    elites = configurations.where(F.col("parent_id").isNotNull() & ~own_child).select(EXP, F.col("parent_id").alias(CFG), F.lit(True).alias("elite")).distinct()
+    tests = friedman_test(scores, confidence, min_instances)
+    judged = race_survivors(scores, tests, confidence).join(elites, [EXP, CFG], "left").join(tests.select(EXP, "tested"), EXP)
+    elite, drops = F.coalesce("elite", F.lit(False)), ~F.col("alive")
+    whole = Window.partitionBy(EXP)
+    marker = (
+        F.when(F.min(elite).over(whole), ".")
+        .when(~F.col("tested"), "x")
+        .when(F.max(drops & ~elite).over(whole), "-")
+        .when(F.max(drops).over(whole), "!")
+        .otherwise("=")
+    )
+    return judged.select(EXP, CFG, "rank_sum", elite.alias("elite"), (F.col("alive") | elite).alias("alive"), marker.alias("marker"))

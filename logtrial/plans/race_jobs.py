@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtrial.operators import race
+from logtrial.operators import race, transcripts
 from logtrial.operators.runs import elapsed_seconds as _elapsed
-from logtrial.sources.tables import INSTANCES, TRIALS, read_table
+from logtrial.sources.tables import CONFIGURATIONS, EXPERIMENT_TRANSCRIPTS, INSTANCES, TRIALS, read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -110,3 +110,15 @@ def elapsed_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 def race_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     trials, instances = _inputs(spark, data_dir)
     return race.race_replay(race.training_cells(trials, instances))
+
+
+def race_replay_vs_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replayed race steps beside those that the tuner printed for the same experiment."""
+    lines = read_table(spark, data_dir, EXPERIMENT_TRANSCRIPTS)
+    steps = transcripts.step_rows(transcripts.tag_lines(lines, file=race.EXP))
+    return race.compare_with_transcript(race_replay(spark, data_dir), steps)
+
+
+def elitist_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivors of one elimination round when earlier elites stay protected."""
+    return race.elitist_survivors(_scores(spark, data_dir), read_table(spark, data_dir, CONFIGURATIONS))

@@ -14,6 +14,7 @@ TRIALS = "trials"
 CONFIGURATIONS = "configurations"
 RUN_LOG = "run_log"
 RACE_TRANSCRIPTS = "race_transcripts"
+EXPERIMENT_TRANSCRIPTS = "experiment_transcripts"
 IP_HIT_STORE = "ip_hit_store"
 DOMAINS = "domains"
 INSTANCES = "instances"

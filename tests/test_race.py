@@ -244,3 +244,38 @@ def test_pivot_keeps_every_finalist(spark):
     held = spark.createDataFrame([(1, c, "t1", 5, float(c)) for c in (4, 7, 9)], "experiment_id long, configuration_id long, instance string, seed long, cost double")
     row = race.holdout_pivot(held).first()
     assert (row.finalist_1, row.finalist_2, row.finalist_3, row.cost_3) == (4, 7, 9, 9.0)
+
+
+def test_leader_among_those_left_and_printed_steps(spark):
+    # Configuration 3 is dropped at step 5; before that, 2 leads by beating it more often than 1 does.
+    rows = [(9, c, i, float(cost)) for i, costs in enumerate([(1, 2, 9), (2, 1, 9)] * 2 + [(1, 1, 9), (3, 2, 1)], start=1) for c, cost in enumerate(costs, start=1)]
+    replay = race.race_replay(spark.createDataFrame(rows, SCHEMA))
+    steps = {r.step: r for r in replay.collect()}
+    assert [steps[s].alive for s in range(1, 7)] == [3, 3, 3, 3, 2, 2]
+    assert steps[5].best_left == 1 and steps[5].mean_left == pytest.approx(7 / 5)
+    printed = spark.createDataFrame(
+        [(9, 4, 1, 3, 2, 8.0), (9, 5, 1, 3, 1, 1.0), (9, 6, 5, 2, 2, 1.4), (9, 9, 8, 2, 1, 1.0), (10, 1, 1, 4, 4, 4.0)],
+        "file long, line_no long, step int, alive int, best_id int, mean_best double",
+    )
+    rows = {(r.experiment_id, r.instance_id): tuple(r)[2:] for r in race.compare_with_transcript(replay, printed).collect()}
+    assert rows[9, 1] == (3, 3, 1, 1, 1.0, 1.0, True)  # the last of two lines counts
+    assert rows[9, 5][:4] == (2, 2, 2, 1) and not rows[9, 5][-1]
+    assert rows[9, 8] == (2, None, 1, None, 1.0, None, False) and rows[10, 1] == (4, None, 4, None, 4.0, None, False)
+    assert set(rows) == {(9, i) for i in (1, 2, 3, 4, 5, 6, 8)} | {(10, 1)}
+
+
+def test_elites_stay_and_markers_tell_why(spark):
+    clear = [(1, 2, 9), (2, 1, 9)] * 4
+    m = {1: clear, 2: clear, 3: [(1, 2)] * 3, 4: [(1, 2), (2, 1)] * 3, 5: clear}
+    scores = race.score_configurations(race.rank_cells(cell_frame(spark, m)))
+    parents = spark.createDataFrame([(1, 8, 1), (2, 8, 3), (2, 8, 3), (3, 1, 1), (5, 7, 1), (5, 8, 2), (5, 9, 3)], "experiment_id long, configuration_id long, parent_id long")
+    found = {}
+    for r in race.elitist_survivors(scores, parents).collect():
+        found.setdefault((r.experiment_id, r.marker), set()).add((r.configuration_id, r.elite, r.alive))
+    assert found == {
+        (1, "-"): {(1, True, True), (2, False, True), (3, False, False)},
+        (2, "!"): {(1, False, True), (2, False, True), (3, True, True)},
+        (3, "x"): {(1, False, True), (2, False, True)},  # naming itself makes no elite
+        (4, "="): {(1, False, True), (2, False, True)},
+        (5, "."): {(1, True, True), (2, True, True), (3, True, True)},
+    }
