@@ -55,16 +55,24 @@ def delimited_fields(line: Column | str) -> Column:
     A field starting with a double quote runs to the closing quote, or to the end
     of the line without one, and may hold spaces; the quotes are removed.  A
     backslash has no meaning.  Empty and missing fields are null.  Only the
-    leading fields are read, however many follow.
+    leading fields are read, however many follow.  Patterns are only used on lines
+    that have a quoted field among them.
     """
-    head = F.regexp_extract(_c(line), rf"\A(?:{_FIELD}(?: |\z)){{1,{len(DELIMITED_FIELDS)}}}", 0)
-    pieces = F.regexp_extract_all(head, F.lit(rf"({_FIELD})(?: |\z)"), F.lit(1))
-    fields = F.transform(pieces, lambda f: F.nullif(F.regexp_replace(f, r'\A"([^"]*)"?', "$1"), F.lit("")))
+    start = F.substring_index(_c(line), " ", len(DELIMITED_FIELDS))
+    quoted = start.startswith('"') | start.contains(' "')
+    fields = F.when(quoted, _quoted_fields(line)).otherwise(F.split(start, " ", -1))
     # one struct from one array: the lambda keeps the array from being computed for each field
-    named = F.transform(F.array(fields), lambda a: F.struct(*(F.get(a, F.lit(i)).alias(c) for i, c in enumerate(DELIMITED_FIELDS))))
+    named = F.transform(F.array(fields), lambda a: F.struct(*(F.nullif(F.get(a, F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(DELIMITED_FIELDS))))
     return F.get(named, F.lit(0))
 
 
+def _quoted_fields(line: Column | str) -> Column:
+    """Text of the leading fields of a line as an array, without their quotes."""
+    head = F.regexp_extract(_c(line), rf"\A(?:{_FIELD}(?: |\z)){{1,{len(DELIMITED_FIELDS)}}}", 0)
+    pieces = F.regexp_extract_all(head, F.lit(rf"({_FIELD})(?: |\z)"), F.lit(1))
+    return F.transform(pieces, lambda f: F.regexp_replace(f, r'\A"([^"]*)"?', "$1"))
+
+
 def log_time(date_field: Column | str, clock_field: Column | str) -> Column:
     """Timezone-free time from a 'YYYY-MM-DD' field and an 'HH:MM:SS' field."""
     text = F.concat_ws(" ", _c(date_field), _c(clock_field))

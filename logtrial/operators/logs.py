@@ -131,6 +131,30 @@ def network_traffic(lines: DataFrame, prefix: int = 24) -> DataFrame:
     return counts.select(F.concat(ipf.long_to_ipv4(F.col("_lowest")), F.lit(f"/{prefix}")).alias("network"), "lines", "addresses")
 
 
+def match_networks(hits: DataFrame, networks: DataFrame) -> DataFrame:
+    """The most specific network that holds each address: rows (ip, network, lines).
+
+    ``hits`` has one row for each valid address with its lines, ``networks`` a column
+    ``network`` such as '10.1.0.0/16', in any order and nested as they may be.  An
+    address is looked up once for each prefix length that occurs, at most 33 times,
+    by its bits up to that length.  An address outside of all networks has a null.
+    """
+    known = networks.select(
+        ipf.ipv4_to_long(F.split_part("network", F.lit("/"), F.lit(1))).alias("_low"),
+        F.split_part("network", F.lit("/"), F.lit(2)).cast("int").alias("_length"),
+    ).distinct()
+    lengths = [row[0] for row in known.select("_length").distinct().collect()]
+    if not lengths:
+        return hits.select("ip", F.lit(None).cast("string").alias("network"), "lines")
+    tried = hits.select("ip", "lines", ipf.ipv4_to_long("ip").alias("_value"), F.explode(F.array(*map(F.lit, lengths))).alias("_length"))
+    probes = tried.select("ip", "lines", "_length", F.expr("_value - pmod(_value, shiftleft(1L, 32 - _length))").alias("_low"))
+    found = probes.join(known.withColumn("_known", F.lit(True)), ["_length", "_low"], "left")
+    best = F.max(F.when(F.col("_known"), F.struct("_length", "_low"))).alias("_best")
+    name = F.concat(ipf.long_to_ipv4(F.col("_best._low")), F.lit("/"), F.col("_best._length").cast("string"))
+    matched = found.groupBy("ip").agg(F.max("lines").alias("lines"), best)
+    return matched.select("ip", F.when(F.col("_best").isNotNull(), name).alias("network"), "lines")
+
+
 def address_visits(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each address's lines in visits: runs of written times at most ``gap_seconds`` apart.
 

@@ -59,9 +59,12 @@ def rank_cells(c: DataFrame, part: list[str] | None = None) -> DataFrame:
     )
 
 
-def common_cells(c: DataFrame) -> DataFrame:
-    """Cells on the instances that every candidate of the experiment completed."""
-    k = c.groupBy(EXP).agg(F.countDistinct(CFG).alias("_k"))
+def common_cells(c: DataFrame, tried: DataFrame | None = None) -> DataFrame:
+    """Cells on the instances that every candidate of the experiment completed.
+
+    Candidates are the configurations in ``tried``, by default those with a cell.
+    """
+    k = (c if tried is None else tried).groupBy(EXP).agg(F.countDistinct(CFG).alias("_k"))
     per_inst = c.groupBy(EXP, INST).agg(F.count(F.lit(1)).alias("_m"))
     full = per_inst.join(k, EXP).where(F.col("_m") == F.col("_k")).select(EXP, INST)
     return c.join(full, [EXP, INST], "left_semi")
@@ -219,13 +222,15 @@ def race_report(trials: DataFrame, instances: DataFrame, confidence: float = 0.9
     recomputed from the trials by every branch.
     """
     tc = training_cells(trials, instances).checkpoint()
-    ranked = rank_cells(common_cells(tc))
+    # a configuration counts as tried even if all of its costs are lost
+    tried = split_trials(trials, instances, "training").select(EXP, CFG).distinct().checkpoint()
+    ranked = rank_cells(common_cells(tc, tried))
     scores = score_configurations(ranked).checkpoint()
     tests = friedman_test(scores, confidence, min_instances)
     alive = race_survivors(scores, tests, confidence).groupBy(EXP).agg(
         F.sum(F.col("alive").cast("int")).cast("int").alias("survivors")
     )
-    k_all = tc.groupBy(EXP).agg(F.countDistinct(CFG).cast("int").alias("k_all"))
+    k_all = tried.groupBy(EXP).agg(F.countDistinct(CFG).cast("int").alias("k_all"))
     hold = holdout_results(trials, instances).groupBy(EXP, CFG).agg(F.avg("cost").alias("holdout_mean"))
     win = winners(scores)
     report = (

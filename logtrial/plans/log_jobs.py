@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from logtrial.functions import ip as ipf
 from logtrial.functions import text as tf
 from logtrial.operators import logs, words
+from logtrial.operators.scan import fence
 from logtrial.sources import sinks
 from logtrial.sources.tables import (
     ACCESS_LINES,
@@ -145,6 +146,18 @@ def ip_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return field3_values(spark, data_dir).select("value", ipf.ip_version("value").alias("version"))
 
 
+def address_networks(spark: SparkSession, data_dir: str, extra_networks: DataFrame | None = None) -> DataFrame:
+    """Lines of each valid first address, with the most specific known network that holds it.
+
+    Known are the networks that the logs name in their address field, and those of
+    ``extra_networks`` (a column ``network``), such as a list of network owners.
+    """
+    named = ip_network_cidr(spark, data_dir).where(F.col("value").contains("/") & F.col("network").isNotNull()).select("network")
+    known = named if extra_networks is None else named.unionByName(extra_networks.select("network"))
+    hits = count_ip_hits(spark, data_dir).select(F.col("word").alias("ip"), F.col("count").alias("lines"))
+    return logs.match_networks(fence(hits).where(ipf.ip_is_valid("ip")), known)
+
+
 def ip_network_cidr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network attributes of address-field values of the form a.b.c.d[/p]."""
     described = ipf.with_cidr_columns(field3_values(spark, data_dir), "value")

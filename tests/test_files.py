@@ -61,3 +61,31 @@ def test_empty_folder_gives_no_rows(spark):
     lines = files.read_text_with_source(spark, d)
     assert words.count_words(lines).count() == 0
     assert logs.count_ip_hits(lines).count() == 0
+
+
+def test_traffic_of_a_folder_tree(spark, tmp_path):
+    import uuid
+
+    from logtrial.plans import folder_jobs
+    from logtrial.sources import keyspace as ks
+
+    # made-up log files: all three line ends, hidden names, other extensions, spaces and '+'
+    raw = tmp_path / "raw"
+    files = {
+        "a b/x+1.txt": b"get 1.1.1.1\r\nget 2.2.2.2\rno address\nget 1.1.1.1 from 3.3.3.3",
+        "a b/more lines.txt": "é 999.1.1.1\n".encode(),
+        "c/x.txt": b"1.1.1.1\n\n",
+        "c/_x=1.txt": b"9.9.9.9\n", "c/.y.txt": b"9.9.9.9\n", "c/z.log": b"9.9.9.9\n", "c/z.txt.1": b"9.9.9.9\n",
+    }
+    for name, content in files.items():
+        (raw / name).parent.mkdir(parents=True, exist_ok=True)
+        (raw / name).write_bytes(content)
+    space = f"folder_{uuid.uuid4().hex[:8]}"
+    ks.create_keyspace(spark, space, str(tmp_path / space))
+    ks.upsert(spark.createDataFrame([("1.1.1.1", 70), ("7.7.7.7", 7)], "word string, count long"), space, "hits", ["word"])
+    for _ in range(2):  # a second run changes nothing
+        counts = folder_jobs.folder_traffic(spark, str(raw), str(tmp_path / "csv"), str(tmp_path / "counts"), space, "hits")
+        assert sorted(map(tuple, counts.collect())) == [("a b", "1.1.1.1", 2), ("a b", "2.2.2.2", 1), ("a b", "999.1.1.1", 1), ("c", "1.1.1.1", 1)]
+        assert dict(spark.table(f"{space}.hits").collect()) == {"1.1.1.1": 3, "2.2.2.2": 1, "999.1.1.1": 1, "7.7.7.7": 7}
+        described = spark.read.option("header", True).csv(str(tmp_path / "csv"))
+        assert sorted((r.ip, r.network) for r in described.collect()) == [("1.1.1.1", "1.1.1.1/32"), ("2.2.2.2", "2.2.2.2/32"), ("999.1.1.1", None)]

@@ -105,3 +105,24 @@ def test_any_network_handles_ipv6_and_prefixes(spark):
     assert rows["10.1.0.0/16"].broadcast == "10.1.255.255" and rows["10.1.0.0/16"].netmask == "255.255.0.0"
     assert rows["10.1.2.3/16"].network is None and rows["-"].version is None
     assert rows["fd00::/8"].network_address == "fd00::"
+
+
+def test_most_specific_network_of_each_address(spark):
+    import ipaddress
+    import random
+
+    from logtrial.operators import logs
+
+    rng = random.Random(7)
+    near = [ipaddress.ip_address(0x0A000000 + rng.randrange(1 << 12)) for _ in range(150)] + [ipaddress.ip_address(rng.randrange(1 << 32)) for _ in range(20)]
+    networks = {ipaddress.ip_network(f"{rng.choice(near)}/{rng.choice([1, 8, 20, 24, 27, 30, 32])}", strict=False) for _ in range(60)}
+    hits = spark.createDataFrame([(str(a), i) for i, a in enumerate(dict.fromkeys(near))], "ip string, lines long")
+    known = spark.createDataFrame([(str(n),) for n in [*networks, *networks]], "network string")
+    want = {}
+    for a in near:
+        holding = [n for n in networks if a in n]
+        want[str(a)] = str(max(holding, key=lambda n: n.prefixlen)) if holding else None
+    assert {r.ip: r.network for r in logs.match_networks(hits, known).collect()} == want
+    everything = known.unionByName(spark.createDataFrame([("0.0.0.0/0",)], "network string"))
+    assert {r.ip: r.network for r in logs.match_networks(hits, everything).collect()} == {a: n or "0.0.0.0/0" for a, n in want.items()}
+    assert {r.network for r in logs.match_networks(hits, known.limit(0)).collect()} == {None}
