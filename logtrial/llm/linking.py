@@ -12,6 +12,8 @@ from logtrial.llm.storage import stored
 
 #: How many times as many members of each bucket are compared in the next round.
 STEP = 8
+#: Buckets with more members are crowded.
+CROWD = 16
 
 
 def bucket_members(placed: DataFrame) -> DataFrame:
@@ -20,6 +22,22 @@ def bucket_members(placed: DataFrame) -> DataFrame:
     return stored(placed.join(shared, "bucket"), "buckets")
 
 
+def count_shared(members: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Adds ``n_shared`` to the members of crowded buckets, and drops those that can't be linked there.
+
+    ``elements`` takes a table of ids (doc) and returns the rows (doc, element) of their
+    sets.  An element that no other member of a crowded bucket has can't be in an
+    intersection.  So members that differ from a large group of near copies by many
+    elements of their own aren't compared with the whole group.
+    """
+    crowd = members.where(F.col("size") > CROWD).select("doc").distinct()
+    owners = elements(crowd).groupBy("element").agg(F.count("*").alias("n"), F.min("doc").alias("doc")).where("n = 1")
+    own = owners.groupBy("doc").agg(F.count("*").alias("n_own"))
+    n_own = F.when(F.col("size") > CROWD, F.coalesce("n_own", F.lit(0))).otherwise(0)
+    counted = members.join(own, "doc", "left").withColumn("n_shared", F.col("n_shingles") - n_own).drop("n_own")
+    return stored(counted.where(100 * F.col("n_shared") >= percent * F.col("n_shingles")), "buckets")
+
+
 def link_members(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """Components (node, component) over the confirmed links within all buckets, or None without links.
 
@@ -29,6 +47,8 @@ def link_members(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     members that aren't yet in the same component.  A bucket is done when it is one
     component or all of its members were compared.
     """
+    if "n_shared" not in members.columns:
+        members = members.withColumn("n_shared", F.col("n_shingles"))
     labels, done, upto = None, 0, 1
     largest = members.agg(F.max("size")).first()[0] or 0
     while done + 1 < largest:
@@ -44,11 +64,12 @@ def link_members(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
             placed.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= upto)
             .where(F.col("rank") > done)
-            .select("bucket", F.col("doc").alias("pivot"), F.col("component").alias("pivot_component"), F.col("n_shingles").alias("n_pivot"))
+            .select("bucket", F.col("doc").alias("pivot"), F.col("component").alias("pivot_component"), F.col("n_shingles").alias("n_pivot"), F.col("n_shared").alias("pivot_shared"))
         )
-        # sets that differ more in size than the similarity allows can't be linked
-        sized = 100 * F.least("n_shingles", "n_pivot") >= percent * F.greatest("n_shingles", "n_pivot")
-        pairs = placed.join(pivots, "bucket").where((F.col("component") != F.col("pivot_component")) & sized)
+        # sets can't be linked if even the largest intersection that their numbers allow is too small
+        most = F.least("n_shared", "pivot_shared")
+        able = 100 * most >= percent * (F.col("n_shingles") + F.col("n_pivot") - most)
+        pairs = placed.join(pivots, "bucket").where((F.col("component") != F.col("pivot_component")) & able)
         pairs = stored(pairs.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct(), "pairs")
         if not pairs.isEmpty():
             links = stored(confirm(pairs), "similar")

@@ -30,16 +30,24 @@ _UNSEEN = frozenset("noscript template select svg object".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN = frozenset(("article", "main"))
 _ASIDE = frozenset("nav header footer aside form menu dialog button".split())
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|cookies?|consent"
-    r"|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|reply|login|signup)(?:$|[\s_-])",
+_CONTENT = (
+    r"ads?|adverts?|advertisement|sponsored|promo|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related"
+    r"|comments?|replies|reply|login|signup"
+)
+#: Classes of content beside the article; an ``article`` in it is a comment or a teaser.
+_BESIDE = re.compile(rf"(?:^|[\s_-])(?:{_CONTENT})(?:$|[\s_-])", re.I)
+_ONLY_BESIDE = re.compile(rf"(?:^|\s)(?:{_CONTENT})(?:$|\s)", re.I)
+#: Classes of page regions, which a wrapper around the article may have too.
+_REGION = re.compile(r"(?:^|[\s_-])(?:banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer)(?:$|[\s_-])", re.I)
+#: Names that tell what a page has, lacks or is about, or a state, not what an element is.
+_LAYOUT = re.compile(
+    r"(?<!\S)(?:\S*[_-])?(?:has|with|without|no)[_-]\S*|(?<!\S)(?:category|tag|topic)[_-]\S*"
+    r"|(?<!\S)\S*[_-](?:open|opened|closed|enabled|disabled|active|on|off)(?!\S)",
     re.I,
 )
-#: Names that tell what a page has or lacks, not what an element is.
-_LAYOUT = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]\S*", re.I)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
-    rf"|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    rf"|<({_RAW})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -65,6 +73,20 @@ def _unseen(tags: list[re.Match]) -> dict[int, int]:
     return out
 
 
+def _page_forms(tags: list[re.Match]) -> set[int]:
+    """Places in ``tags`` of forms that hold the page's article or heading."""
+    out, holds = set(), False
+    for i in range(len(tags) - 1, -1, -1):
+        tag = (tags[i][3] or "").lower()
+        if tag == "form":
+            if holds and not tags[i][2]:
+                out.add(i)
+            holds = False
+        elif tag in _MAIN or tag == "h1":
+            holds = True
+    return out
+
+
 class Block(NamedTuple):
     text: str
     words: int
@@ -79,7 +101,8 @@ def blocks(page: str | None) -> list[Block]:
     The innermost element that names a region decides it: ``article`` and
     ``main``, or navigation, forms, adverts and the like by tag or by class.  A
     ``header`` within an article belongs to it.  An article within an aside is
-    part of the aside, unless only the class of a wrapper around it says so.
+    part of the aside, unless only the class of a wrapper around it names a page
+    region.  A form around the whole page is no region.
     """
     page = page or ""
     out: list[Block] = []
@@ -107,7 +130,7 @@ def blocks(page: str | None) -> list[Block]:
 
     at = 0
     tags = list(_MARKUP.finditer(page))
-    unseen, upto = _unseen(tags), -1
+    unseen, page_forms, upto = _unseen(tags), _page_forms(tags), -1
     for i, found in enumerate(tags):
         if i <= upto:
             continue
@@ -132,15 +155,20 @@ def blocks(page: str | None) -> list[Block]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
                 del stack[depth:]
-        elif tag not in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):  # often left open
+        elif tag not in ("p", "dt", "dd", "tr", "td", "th", "option"):  # often left open
+            if tag == "li":  # a new item ends the one before it in its list
+                before = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in ("li", "ul", "ol", "menu")), None)
+                if before is not None and stack[before][0] == "li":
+                    del stack[before:]
             region = stack[-1][1] if stack else ""
-            names = " ".join(a or b or c for a, b, c in _LABEL.findall(found[4] or ""))
-            named = _NAMES.search(_LAYOUT.sub("", names))
+            names = _LAYOUT.sub("", " ".join(a or b or c for a, b, c in _LABEL.findall(found[4] or "")))
             if tag in _MAIN:
-                region = "aside" if region == "aside" or named else "main"
-            elif tag in _ASIDE and not (tag == "header" and region == "main"):
+                region = "aside" if region == "aside" or _ONLY_BESIDE.search(names) else "main"
+            elif i in page_forms or tag in ("html", "head", "body"):
+                pass
+            elif tag in _ASIDE and not (tag == "header" and region == "main") or _BESIDE.search(names):
                 region = "aside"
-            elif named and tag not in ("html", "head", "body"):
+            elif _REGION.search(names):
                 region = "wrapper" if region in ("", "wrapper") else "aside"
             stack.append((tag, region))
     add(page[at:])
@@ -160,7 +188,8 @@ def examples(n: int, seed: int = 5) -> np.ndarray:
     """Labelled blocks of n made-up pages for training: ``FEATURES``, then 1 for main text.
 
     Half of the pages mark their article, and half their menus and footers.
-    Paragraphs of any length may close an article.  Adverts, notices and comments
+    Paragraphs of any length may close an article.  A marked one may be a single
+    short block, and have short or linked paragraphs anywhere.  Adverts, notices and comments
     are marked and as long as paragraphs.
     """
     rng = random.Random(seed)
@@ -174,17 +203,20 @@ def examples(n: int, seed: int = 5) -> np.ndarray:
 
         def asides() -> None:
             for _ in range(rng.choice((0, 0, 1, 3))):
-                put(*rng.choice(((1, 12), (12, 50), (50, 250))), rng.choice((0, 0, 0.1, 0.5, 1)), aside=True)
+                put(*rng.choice(((1, 12), (12, 50), (50, 200), (50, 200), (200, 2000))), rng.choice((0, 0, 0.1, 0.5, 1)), aside=True)
 
         for _ in range(rng.randrange(8)):
             put(1, 4, 1, aside=marked)
         asides()
-        put(3, 12, 0, main=True)
+        short = ((1, 3), (1, 12)) if in_article else ()
+        linked = (0.5, 1) if in_article else ()
+        if not in_article or rng.random() < 0.8:
+            put(2, 12, 0, main=True)
         for _ in range(rng.randrange(10)):
-            put(*rng.choice(((3, 12), (12, 50), (50, 200))), rng.choice((0, 0, 0.05, 0.2)), main=True)
+            put(*rng.choice(((3, 12), (12, 50), (50, 200), (200, 2000), *short)), rng.choice((0, 0, 0.05, 0.2, *linked)), main=True)
             if rng.random() < 0.1:
                 asides()
-        put(*rng.choice(((12, 50), (50, 200))), rng.choice((0, 0, 0.1)), main=True)
+        put(*rng.choice(((12, 50), (50, 200), (200, 2000), *short)), rng.choice((0, 0, 0.1, *linked)), main=True)
         asides()
         for _ in range(rng.randrange(5)):
             put(2, 11, rng.choice((0.8, 1)), aside=marked)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtrial.llm import text_arrays as ta
-from logtrial.llm.linking import bucket_members, link_members
+from logtrial.llm.linking import bucket_members, count_shared, link_members
 from logtrial.llm.storage import stored
 
 #: 24 bands of 4 ranks miss a pair of similarity 0.8 with a probability of 3 in a million.
@@ -133,6 +133,18 @@ def _overlap(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Rec
             )
 
 
+def _elements(texts: DataFrame, shingle: int) -> DataFrame:
+    """Rows (doc, element): the hashed shingles of each text's set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in ta.blocks(batch.column("body")):
+                row, h = _sets(block, shingle)
+                yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(row + block.first)), pa.array(h.view(np.int64))], ["doc", "element"])
+
+    return texts.select("doc", "body").mapInArrow(run, f"doc {texts.schema['doc'].dataType.simpleString()}, element bigint")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The candidate pairs whose full sets are similar enough."""
     kind = texts.schema["doc"].dataType.simpleString()
@@ -169,6 +181,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = bucket_members(bands.select("doc", "n_shingles", F.xxhash64("band", "value").alias("bucket")))
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("body")).join(members.select("doc").distinct(), "doc")
     texts = stored(texts, "candidates")
+    members = count_shared(members, lambda ids: _elements(texts.join(ids, "doc", "left_semi"), shingle), percent)
     labels = link_members(members, lambda pairs: _linked(pairs, texts, shingle, percent), percent)
     least = classes.select("n_shingles", "set_a", "set_b", F.col("doc").alias("node"))
     if labels is not None:

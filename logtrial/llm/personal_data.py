@@ -14,7 +14,7 @@ import random
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -73,7 +73,7 @@ def known_spans(text: str) -> list[Span]:
     return sorted(out)
 
 
-@cache
+@lru_cache(maxsize=1 << 16)
 def _traits(span: str, n_words: int) -> tuple[str, ...]:
     """What the model sees of a whole candidate span."""
     span = span.strip(".,;:!?\"'<>[]")
@@ -105,7 +105,7 @@ def _candidates(words: list[str]) -> Iterator[list[tuple[int, tuple[str, ...]]]]
             span = " ".join(words[start:end])
             if len(span) > MAX_CHARS and start < end - 1:
                 break
-            own.append((start, _traits(span[: MAX_CHARS + 1], end - start)))
+            own.append((start, (_traits if len(span) <= MAX_CHARS else _traits.__wrapped__)(span, end - start)))
         yield own
 
 
