@@ -17,7 +17,7 @@ CROWD = 16
 
 
 def bucket_members(placed: DataFrame) -> DataFrame:
-    """Rows (bucket, doc, n_shingles) of buckets with two members or more, with the bucket's size."""
+    """The rows of ``placed`` (bucket, doc, ...) in buckets with two members or more, with the bucket's size."""
     shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     return stored(placed.join(shared, "bucket"), "buckets")
 

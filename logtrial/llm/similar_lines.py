@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtrial.llm.linking import bucket_members, link_members
+from logtrial.llm.linking import bucket_members, count_shared, link_members
 from logtrial.llm.storage import stored
 
 SHINGLE = 12
-#: 8 bands of 2 least hashes miss a pair of similarity 0.8 with a probability of 3 in 10,000.
-BANDS, BAND_ROWS = 8, 2
+#: Each band joins three of ``LEAST`` least hashes: the i-th and those 1 and 4 places on, in a ring.
+#: Two bands share at most one of them.  A pair of similarity 0.8 is missed with a probability of 7 in 1,000.
+LEAST, BAND = 12, (0, 1, 4)
 PERCENT = 80
+#: Multiples of 2^64 over the golden ratio, whose leading bits are spread evenly.
+_FLIPS = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(LEAST)]
 
 
 def _shingles(line: str) -> F.Column:
@@ -26,17 +29,26 @@ def _shingles(line: str) -> F.Column:
     return F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?=(.{{{SHINGLE}}}|\A.{{1,{SHINGLE - 1}}}\z))."), F.lit(1))
 
 
+def _hashed(line: str) -> F.Column:
+    return F.transform(_shingles(line), lambda shingle: F.xxhash64(shingle))
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
     """Rows (h, check, bands): the band keys of each different line.
 
-    A signature is the least hash of a line's shingles in each of several random
-    orders.  Copies of a line have the same minima, so one aggregation over all
-    shingles merges them before the shuffle.
+    Each string of ``SHINGLE`` bytes is hashed once.  A signature holds the least
+    hash in each of several orders, which come from flipping different bits of the
+    hash.  In ASCII text, bytes are characters; elsewhere a string of bytes spans
+    fewer characters, so that similar lines agree more often, not less.
+    Copies of a line have the same minima, so one aggregation merges them before
+    the shuffle.
     """
-    shingles = lines.select("h", "check", F.explode(_shingles("line")).alias("shingle"))
-    hashed = shingles.select("h", "check", F.xxhash64("shingle").alias("s"))
-    least = hashed.groupBy("h", "check").agg(*(F.min(F.hash("s", F.lit(i))).alias(f"least_{i}") for i in range(BANDS * BAND_ROWS)))
-    own = [[f"least_{band * BAND_ROWS + row}" for row in range(BAND_ROWS)] for band in range(BANDS)]
+    raw = lines.select("h", "check", F.col("line").cast("binary").alias("raw"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length("raw") - (SHINGLE - 1)))
+    placed = raw.select("h", "check", "raw", F.explode(starts).alias("start"))
+    hashed = placed.select("h", "check", F.xxhash64(F.substring("raw", F.col("start"), F.lit(SHINGLE))).alias("s"))
+    least = hashed.groupBy("h", "check").agg(*(F.min(F.col("s").bitwiseXOR(F.lit(flip))).alias(f"least_{i}") for i, flip in enumerate(_FLIPS)))
+    own = [[f"least_{(band + step) % LEAST}" for step in BAND] for band in range(LEAST)]
     return least.select("h", "check", F.array(*(F.xxhash64(F.lit(band), *names) for band, names in enumerate(own))).alias("bands"))
 
 
@@ -50,16 +62,16 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``texts`` has each line's id, text and number of different shingles.
     """
-    # sets that differ too much in size can't be similar: those pairs go before any text is moved
-    sizes = texts.select("id", "n").distinct()
-    sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-    able = sized.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).distinct()
     # a set is many times as large as its line, so the lines are moved
-    lines = texts.select("id", "line")
-    both = able.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
-    shared = F.size(F.array_intersect(_shingles("line_a"), _shingles("line_b")))
-    counted = both.select("a", "b", shared.alias("n"), (F.col("n_a") + F.col("n_b")).alias("total"))
-    return counted.where(100 * F.col("n") >= PERCENT * (F.col("total") - F.col("n"))).select("a", "b")
+    both = pairs.join(texts.toDF("a", "line_a", "n_a"), "a").join(texts.toDF("b", "line_b", "n_b"), "b")
+    shared = F.size(F.array_intersect(_hashed("line_a"), _hashed("line_b")))
+    # 100 * shared >= PERCENT * union, with the union written out so that the costly count stands there once
+    return both.where((100 + PERCENT) * shared >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _elements(texts: DataFrame) -> DataFrame:
+    """Rows (doc, element): the hashed shingles of each line's set."""
+    return texts.select("doc", F.explode(F.array_distinct(_hashed("line"))).alias("element"))
 
 
 def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -72,14 +84,15 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     lines = _lines(docs, key, text).withColumns({"h": F.xxhash64("line"), "check": F.hash("line")})
     firsts = lines.groupBy("h", "check").agg(F.min(F.struct("doc", "line_no")).alias("first"))
     classes = stored(firsts.join(_signatures(lines), ["h", "check"]), "line-classes")
-    # sets of any size are compared, so that sizes are left out
-    placed = classes.select(F.col("first").alias("doc"), F.lit(1).alias("n_shingles"), F.explode("bands").alias("bucket"))
-    members = bucket_members(placed)
+    members = bucket_members(classes.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket")))
     near = members.select("doc.*").distinct()
     compared = _lines(docs, key, text).join(near, ["doc", "line_no"])
-    n_shingles = F.size(F.array_distinct(_shingles("line")))
+    n_shingles = F.size(F.array_distinct(_hashed("line")))
     texts = stored(compared.select(F.struct("doc", "line_no").alias("id"), "line", n_shingles.alias("n")), "line-texts")
-    labels = link_members(members, lambda pairs: _similar(pairs, texts), 0)
+    # sets that differ too much in size, or by shingles of their own, can't be similar: those pairs are never written
+    members = members.join(texts.select(F.col("id").alias("doc"), F.col("n").alias("n_shingles")).distinct(), "doc")
+    members = count_shared(members, lambda ids: _elements(texts.withColumnRenamed("id", "doc").join(ids, "doc", "left_semi")), PERCENT)
+    labels = link_members(members, lambda pairs: _similar(pairs, texts), PERCENT)
     kept = classes.select("h", "check", "first")
     if labels is not None:
         kept = kept.join(labels.withColumnRenamed("node", "first"), "first", "left").select(

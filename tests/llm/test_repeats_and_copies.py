@@ -125,3 +125,16 @@ def test_compares_whole_lines(documents):
     assert want[:9] == [0, 1, 2, 3, 4, 4, 6, 7, 8]
     dropped = {r.doc for r in similar_lines.find_repeated_lines(documents(lines)).collect()}
     assert dropped == {i for i, first in enumerate(want) if first != i}
+
+
+def test_finds_nearly_all_pairs_just_above_the_threshold(documents):
+    # pairs of lines that differ in one stretch, with a similarity of 0.8 to 0.85
+    lines = []
+    for _ in range(400):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=290))
+        at = rng.randrange(20, 250)
+        lines += [line, line[:at] + "#" * 15 + line[at + 15 :]]
+    docs = documents(lines)
+    dropped = {r.doc for r in similar_lines.find_repeated_lines(docs).collect()}
+    assert all(i % 2 for i in dropped)
+    assert len(dropped) >= 0.98 * 400
