@@ -187,3 +187,23 @@ def normalize_parameters(params: Column | str, memory_flag: str = "executorMemor
         kept,
         lambda k, v: F.when((k == memory_flag) & ~v.endswith("G"), F.concat(v, F.lit("G"))).otherwise(v),
     )
+
+
+def input_set_throughput(input_sets: DataFrame, lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """How fast runs get through each input set, to plan runs on larger ones.
+
+    One row per row of ``input_sets``, also without files or runs.  ``bytes`` counts
+    one line end per line.  Failed runs are counted, but their time isn't: it is a
+    penalty.  Lines and runs are counted before they are joined.
+    """
+    size = F.sum(F.octet_length("line").cast("bigint") + 1)
+    sizes = lines.groupBy("instance").agg(F.countDistinct("source").alias("files"), F.count("*").alias("lines"), size.alias("bytes"))
+    times = runs.groupBy("instance").agg(
+        F.count("*").alias("runs"),
+        F.count_if(~F.col("execution_status")).alias("failed"),
+        F.avg(F.when(F.col("execution_status"), F.col("total_seconds"))).alias("mean_seconds"),
+    )
+    joined = input_sets.select("instance").join(sizes, "instance", "left").join(times, "instance", "left")
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("files", "lines", "bytes", "runs", "failed")]
+    # a mean of zero seconds gives no rate
+    return joined.select("instance", *counts, "mean_seconds").withColumn("lines_per_second", F.col("lines") / F.nullif("mean_seconds", F.lit(0.0)))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from logtrial.operators import runs
 from logtrial.plans import log_jobs, race_jobs, run_jobs
 
 
@@ -42,3 +43,12 @@ def test_instances_need_a_cost_of_every_tried_configuration(spark, folder):
     folder("instances", [("i", "training")], "instance string, split string")
     report = race_jobs.race_report(spark, d).first()
     assert (report.k, report.n, report.winner_id, report.survivors) == (3, 0, None, 0)
+
+
+def test_throughput_leaves_out_failed_runs_and_unlisted_sets(spark):
+    sets = spark.createDataFrame([("a", "training"), ("b", "training"), ("c", "testing")], "instance string, split string")
+    lines = spark.createDataFrame([("a", "1.txt", "é"), ("a", "1.txt", "é"), ("a", "2.txt", ""), ("b", "1.txt", "x")], "instance string, source string, line string")
+    done = [("a", True, 1.0), ("a", True, 2.0), ("a", False, 1e8), ("b", True, 0.0), ("z", True, 5.0), (None, True, 5.0)]
+    done = spark.createDataFrame(done, "instance string, execution_status boolean, total_seconds double")
+    found = {r.instance: tuple(r)[1:] for r in runs.input_set_throughput(sets, lines, done).collect()}
+    assert found == {"a": (2, 3, 7, 3, 1, 1.5, 2.0), "b": (1, 1, 2, 1, 0, 0.0, None), "c": (0, 0, 0, 0, 0, None, None)}
