@@ -11,44 +11,56 @@ from logtrial.llm.components import connected_components
 from logtrial.llm.storage import stored
 
 #: How many times as many members of each bucket are compared in the next round.
-STEP = 8
-#: Buckets with more members are crowded.
-CROWD = 16
+STEP = 64
+#: 64-bit words in the outline of a set.
+WORDS = 16
 
 
 def bucket_members(placed: DataFrame) -> DataFrame:
     """The rows of ``placed`` (bucket, doc, ...) in buckets with two members or more, with the bucket's size."""
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
     return stored(placed.join(shared, "bucket"), "buckets")
 
 
-def count_shared(members: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Adds ``n_shared`` to the members of crowded buckets, and drops those that can't be linked there.
+def outline(element: str) -> F.Column:
+    """Aggregates the different hashed elements of a set to its outline.
 
-    ``elements`` takes a table of ids (doc) and returns the rows (doc, element) of their
-    sets.  An element that no other member of a crowded bucket has can't be in an
-    intersection.  So members that differ from a large group of near copies by many
-    elements of their own aren't compared with the whole group.
+    Each element flips one bit, so two outlines differ in at most as many bits as
+    their sets differ in elements.
     """
-    crowd = members.where(F.col("size") > CROWD).select("doc").distinct()
-    owners = elements(crowd).groupBy("element").agg(F.count("*").alias("n"), F.min("doc").alias("doc")).where("n = 1")
-    own = owners.groupBy("doc").agg(F.count("*").alias("n_own"))
-    n_own = F.when(F.col("size") > CROWD, F.coalesce("n_own", F.lit(0))).otherwise(0)
-    counted = members.join(own, "doc", "left").withColumn("n_shared", F.col("n_shingles") - n_own).drop("n_own")
-    return stored(counted.where(100 * F.col("n_shared") >= percent * F.col("n_shingles")), "buckets")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(element, 4).bitwiseAND(63).cast("int"))
+    word = F.col(element).bitwiseAND(WORDS - 1)
+    return F.array(*(F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("bigint"))) for i in range(WORDS)))
+
+
+def add_outlines(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds the columns of ``sets`` (doc, n_shingles, outline) to the members, and their ``weight``.
+
+    A member that shares buckets with many others is in the middle of a group; its weight is high.
+    """
+    weight = members.groupBy("doc").agg(F.sum("size").alias("weight"))
+    return stored(members.join(sets.join(weight, "doc"), "doc"), "buckets")
+
+
+def _able(percent: int) -> F.Column:
+    """Whether a member and a pivot can be linked, judging by the sizes and outlines of their sets."""
+    bits = sum((F.bit_count(F.get("outline", F.lit(i)).bitwiseXOR(F.get("pivot_outline", F.lit(i)))) for i in range(WORDS)), F.lit(0))
+    differ = F.greatest(bits.cast("bigint"), F.abs(F.col("n_shingles") - F.col("n_pivot")))
+    # of two sets that are similar enough, only this share of their summed sizes can be in one set alone
+    return (100 + percent) * differ <= (100 - percent) * (F.col("n_shingles") + F.col("n_pivot"))
 
 
 def link_members(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame | None:
     """Components (node, component) over the confirmed links within all buckets, or None without links.
 
-    ``members`` comes from ``bucket_members``.  ``confirm`` takes candidate pairs
+    ``members`` comes from ``add_outlines``.  ``confirm`` takes candidate pairs
     (a, b) and returns those that are linked.  In each round, the next
-    members of every bucket (in the order of a hash) are compared with those
-    members that aren't yet in the same component.  A bucket is done when it is one
+    members of every bucket, those of the highest weight first, are compared with those
+    members that aren't yet in the same component.  So the middle of a group takes
+    in most of it at once.  Pairs whose outlines differ too much can't be
+    linked and are never written.  A bucket is done when it is one
     component or all of its members were compared.
     """
-    if "n_shared" not in members.columns:
-        members = members.withColumn("n_shared", F.col("n_shingles"))
     labels, done, upto = None, 0, 1
     largest = members.agg(F.max("size")).first()[0] or 0
     while done + 1 < largest:
@@ -57,19 +69,22 @@ def link_members(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
             placed = placed.withColumn("component", F.col("doc"))
         else:
             placed = placed.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        placed = placed.join(split.select("bucket"), "bucket")
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc"), "doc")
+            split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            placed = placed.join(split.select("bucket"), "bucket")
+        order = Window.partitionBy("bucket").orderBy(F.desc("weight"), F.xxhash64("doc"), "doc")
         pivots = (
             placed.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= upto)
             .where(F.col("rank") > done)
-            .select("bucket", F.col("doc").alias("pivot"), F.col("component").alias("pivot_component"), F.col("n_shingles").alias("n_pivot"), F.col("n_shared").alias("pivot_shared"))
+            .select(
+                "bucket",
+                F.col("doc").alias("pivot"),
+                F.col("component").alias("pivot_component"),
+                F.col("n_shingles").alias("n_pivot"),
+                F.col("outline").alias("pivot_outline"),
+            )
         )
-        # sets can't be linked if even the largest intersection that their numbers allow is too small
-        most = F.least("n_shared", "pivot_shared")
-        able = 100 * most >= percent * (F.col("n_shingles") + F.col("n_pivot") - most)
-        pairs = placed.join(pivots, "bucket").where((F.col("component") != F.col("pivot_component")) & able)
+        pairs = placed.join(pivots, "bucket").where((F.col("component") != F.col("pivot_component")) & _able(percent))
         pairs = stored(pairs.select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct(), "pairs")
         if not pairs.isEmpty():
             links = stored(confirm(pairs), "similar")

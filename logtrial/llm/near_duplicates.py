@@ -8,6 +8,7 @@
    there are more pivots, until no bucket holds an untested pair from two
    components.  So no link is lost within a bucket, and a bucket of
    thousands of copies takes thousands of comparisons, not millions.
+   Pairs whose sets must differ too much, judging by a bit vector of each, are left out.
 4. Links are confirmed on the full shingle sets, and components joined.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtrial.llm import text_arrays as ta
-from logtrial.llm.linking import bucket_members, count_shared, link_members
+from logtrial.llm.linking import WORDS, add_outlines, bucket_members, link_members
 from logtrial.llm.storage import stored
 
 #: 24 bands of 4 ranks miss a pair of similarity 0.8 with a probability of 3 in a million.
@@ -86,6 +87,13 @@ def _sets(block: ta.Block, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], h[new]
 
 
+def _outlines(row: np.ndarray, h: np.ndarray, rows: int) -> np.ndarray:
+    """The outline of each row's distinct elements: every element flips one bit."""
+    out = np.zeros(rows * WORDS, np.uint64)
+    np.bitwise_xor.at(out, row * WORDS + (h % np.uint64(WORDS)).astype(np.int64), np.uint64(1) << (h // np.uint64(WORDS) % np.uint64(64)))
+    return out
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], key: str, text: str, shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in ta.blocks(batch.column(text)):
@@ -106,9 +114,12 @@ def _sketch(batches: Iterator[pa.RecordBatch], key: str, text: str, shingle: int
                     batch.column(key).slice(block.first, block.rows),
                     pa.array(n, pa.int64()),
                     *(pa.array(x) for x in totals),
-                    pa.ListArray.from_arrays(pa.array(np.arange(block.rows + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1).view(np.int64))),
+                    *(
+                        pa.ListArray.from_arrays(pa.array(np.arange(block.rows + 1) * size, pa.int32()), pa.array(values.view(np.int64)))
+                        for size, values in ((WORDS, _outlines(row, h, block.rows)), (BANDS, bands.reshape(-1)))
+                    ),
                 ],
-                ["doc", "n_shingles", "set_a", "set_b", "bands"],
+                ["doc", "n_shingles", "set_a", "set_b", "outline", "bands"],
             )
 
 
@@ -133,18 +144,6 @@ def _overlap(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Rec
             )
 
 
-def _elements(texts: DataFrame, shingle: int) -> DataFrame:
-    """Rows (doc, element): the hashed shingles of each text's set."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in ta.blocks(batch.column("body")):
-                row, h = _sets(block, shingle)
-                yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(row + block.first)), pa.array(h.view(np.int64))], ["doc", "element"])
-
-    return texts.select("doc", "body").mapInArrow(run, f"doc {texts.schema['doc'].dataType.simpleString()}, element bigint")
-
-
 def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The candidate pairs whose full sets are similar enough."""
     kind = texts.schema["doc"].dataType.simpleString()
@@ -166,22 +165,21 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sketches = stored(
         docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")).mapInArrow(
             lambda batches: _sketch(batches, "_doc", "_text", shingle),
-            f"doc {docs.schema[key].dataType.simpleString()}, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>",
+            f"doc {docs.schema[key].dataType.simpleString()}, n_shingles bigint, set_a bigint, set_b bigint, outline array<bigint>, bands array<bigint>",
         ),
         "sketches",
     )
     classes = stored(
         sketches.where("n_shingles > 0")
         .groupBy("n_shingles", "set_a", "set_b")
-        .agg(F.min_by(F.struct("doc", "bands"), "doc").alias("first"))
+        .agg(F.min_by(F.struct("doc", "outline", "bands"), "doc").alias("first"))
         .select("n_shingles", "set_a", "set_b", "first.*"),
         "set-classes",
     )
-    bands = classes.select("doc", "n_shingles", F.posexplode("bands").alias("band", "value"))
-    members = bucket_members(bands.select("doc", "n_shingles", F.xxhash64("band", "value").alias("bucket")))
+    members = bucket_members(classes.select("doc", F.explode("bands").alias("bucket")))
+    members = add_outlines(members, classes.select("doc", "n_shingles", "outline"))
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("body")).join(members.select("doc").distinct(), "doc")
     texts = stored(texts, "candidates")
-    members = count_shared(members, lambda ids: _elements(texts.join(ids, "doc", "left_semi"), shingle), percent)
     labels = link_members(members, lambda pairs: _linked(pairs, texts, shingle, percent), percent)
     least = classes.select("n_shingles", "set_a", "set_b", F.col("doc").alias("node"))
     if labels is not None:

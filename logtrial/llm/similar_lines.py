@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtrial.llm.linking import bucket_members, count_shared, link_members
+from logtrial.llm.linking import add_outlines, bucket_members, link_members, outline
 from logtrial.llm.storage import stored
 
 SHINGLE = 12
@@ -24,13 +24,10 @@ PERCENT = 80
 _FLIPS = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(LEAST)]
 
 
-def _shingles(line: str) -> F.Column:
-    """The strings of ``SHINGLE`` characters from each place on, or a shorter line as a whole."""
-    return F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?=(.{{{SHINGLE}}}|\A.{{1,{SHINGLE - 1}}}\z))."), F.lit(1))
-
-
 def _hashed(line: str) -> F.Column:
-    return F.transform(_shingles(line), lambda shingle: F.xxhash64(shingle))
+    """The hashed strings of ``SHINGLE`` characters from each place on, or a shorter line as a whole."""
+    shingles = F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?=(.{{{SHINGLE}}}|\A.{{1,{SHINGLE - 1}}}\z))."), F.lit(1))
+    return F.transform(shingles, lambda shingle: F.xxhash64(shingle))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
@@ -58,20 +55,19 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The candidate pairs whose sets have a Jaccard similarity of ``PERCENT`` or more.
-
-    ``texts`` has each line's id, text and number of different shingles.
-    """
+    """The candidate pairs whose sets have a Jaccard similarity of ``PERCENT`` or more."""
     # a set is many times as large as its line, so the lines are moved
-    both = pairs.join(texts.toDF("a", "line_a", "n_a"), "a").join(texts.toDF("b", "line_b", "n_b"), "b")
-    shared = F.size(F.array_intersect(_hashed("line_a"), _hashed("line_b")))
-    # 100 * shared >= PERCENT * union, with the union written out so that the costly count stands there once
-    return both.where((100 + PERCENT) * shared >= PERCENT * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    # as fields of a struct, the sets are made once for each pair
+    sets = F.array(F.struct(_hashed("line_a").alias("a"), _hashed("line_b").alias("b")))
+    similar = F.exists(sets, lambda s: 100 * F.size(F.array_intersect(s["a"], s["b"])) >= PERCENT * F.size(F.array_union(s["a"], s["b"])))
+    return both.where(similar).select("a", "b")
 
 
-def _elements(texts: DataFrame) -> DataFrame:
-    """Rows (doc, element): the hashed shingles of each line's set."""
-    return texts.select("doc", F.explode(F.array_distinct(_hashed("line"))).alias("element"))
+def _sets(texts: DataFrame) -> DataFrame:
+    """Rows (doc, n_shingles, outline): the size and outline of each line's set."""
+    elements = texts.select("doc", F.xxhash64("line").alias("h"), F.explode(F.array_distinct(_hashed("line"))).alias("element"))
+    return elements.groupBy("doc", "h").agg(F.count("*").alias("n_shingles"), outline("element").alias("outline")).drop("h")
 
 
 def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -82,22 +78,22 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     least key, then the least number, stays.  Null texts have no lines.
     """
     lines = _lines(docs, key, text).withColumns({"h": F.xxhash64("line"), "check": F.hash("line")})
-    firsts = lines.groupBy("h", "check").agg(F.min(F.struct("doc", "line_no")).alias("first"))
+    firsts = lines.groupBy("h", "check").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("copies"))
     classes = stored(firsts.join(_signatures(lines), ["h", "check"]), "line-classes")
     members = bucket_members(classes.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket")))
     near = members.select("doc.*").distinct()
     compared = _lines(docs, key, text).join(near, ["doc", "line_no"])
-    n_shingles = F.size(F.array_distinct(_hashed("line")))
-    texts = stored(compared.select(F.struct("doc", "line_no").alias("id"), "line", n_shingles.alias("n")), "line-texts")
-    # sets that differ too much in size, or by shingles of their own, can't be similar: those pairs are never written
-    members = members.join(texts.select(F.col("id").alias("doc"), F.col("n").alias("n_shingles")).distinct(), "doc")
-    members = count_shared(members, lambda ids: _elements(texts.withColumnRenamed("id", "doc").join(ids, "doc", "left_semi")), PERCENT)
+    texts = stored(compared.select(F.struct("doc", "line_no").alias("doc"), "line").distinct(), "line-texts")
+    members = add_outlines(members, _sets(texts))
     labels = link_members(members, lambda pairs: _similar(pairs, texts), PERCENT)
-    kept = classes.select("h", "check", "first")
+    kept = classes.select("h", "check", "copies", "first")
     if labels is not None:
-        kept = kept.join(labels.withColumnRenamed("node", "first"), "first", "left").select(
-            "h", "check", F.coalesce("component", "first").alias("first")
-        )
+        kept = kept.join(labels.withColumnRenamed("node", "first"), "first", "left")
+        joined = F.col("component") != F.col("first")
+        kept = kept.where((F.col("copies") > 1) | joined).withColumn("first", F.coalesce("component", "first"))
+    else:
+        kept = kept.where("copies > 1")
+    kept = kept.select("h", "check", "first")
     found = lines.select("doc", "line_no", "h", "check").join(kept, ["h", "check"])
     return found.where(F.struct("doc", "line_no") != F.col("first")).select("doc", "line_no")
 

@@ -86,6 +86,27 @@ def test_groups_all_linked_documents(docs):
     }
 
 
+def test_compares_few_pairs_of_a_group_just_under_the_threshold(documents, monkeypatch):
+    words = prose(600).split(" ")
+    texts = []
+    for _ in range(40):
+        gone = {at + i for at in rng.sample(range(0, 600, 10), 7) for i in range(8)}
+        texts.append(" ".join(w for i, w in enumerate(words) if i not in gone))
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in (text.split(" ") for text in texts)]
+    compared, confirm = [], near_duplicates._linked
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    got = near_duplicates.group_near_duplicates(documents(texts), shingle=3, percent=85).collect()
+    want = components(sets, 85)
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(want))
+    apart = sum(a != b for i, a in enumerate(want) for b in want[:i])
+    assert sum(compared) < apart / 3
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.group_near_duplicates(none).count() == 0
