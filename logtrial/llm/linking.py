@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtrial.llm.components import connected_components
@@ -19,18 +20,23 @@ WORDS = 16
 def bucket_members(placed: DataFrame) -> DataFrame:
     """The rows of ``placed`` (bucket, doc, ...) in buckets with two members or more, with the bucket's size."""
     shared = stored(placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
-    return stored(placed.join(shared, "bucket"), "buckets")
+    # shared buckets are few and differ, so a hash table of them saves sorting all members
+    return stored(placed.join(shared.hint("shuffle_hash"), "bucket"), "buckets")
 
 
-def outline(element: str) -> F.Column:
+def outline(*elements: str) -> Column:
     """Aggregates the different hashed elements of a set to its outline.
 
     Each element flips one bit, so two outlines differ in at most as many bits as
-    their sets differ in elements.
+    their sets differ in elements.  A row may have several elements; null is none.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(element, 4).bitwiseAND(63).cast("int"))
-    word = F.col(element).bitwiseAND(WORDS - 1)
-    return F.array(*(F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("bigint"))) for i in range(WORDS)))
+    none = F.lit(0).cast("bigint")
+
+    def flips(element: str, i: int) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(element, 4).bitwiseAND(63).cast("int"))
+        return F.when(F.col(element).bitwiseAND(WORDS - 1) == i, bit).otherwise(none)
+
+    return F.array(*(F.bit_xor(reduce(Column.bitwiseXOR, (flips(element, i) for element in elements))) for i in range(WORDS)))
 
 
 def add_outlines(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def add_outlines(members: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(members.join(sets.join(weight, "doc"), "doc"), "buckets")
 
 
-def _able(percent: int) -> F.Column:
+def _able(percent: int) -> Column:
     """Whether a member and a pivot can be linked, judging by the sizes and outlines of their sets."""
     bits = sum((F.bit_count(F.get("outline", F.lit(i)).bitwiseXOR(F.get("pivot_outline", F.lit(i)))) for i in range(WORDS)), F.lit(0))
     differ = F.greatest(bits.cast("bigint"), F.abs(F.col("n_shingles") - F.col("n_pivot")))

@@ -20,20 +20,28 @@ SHINGLE = 12
 #: Two bands share at most one of them.  A pair of similarity 0.8 is missed with a probability of 7 in 1,000.
 LEAST, BAND = 12, (0, 1, 4)
 PERCENT = 80
+#: Strings of a line that each row has when they are aggregated.
+RUN = 4
 #: Multiples of 2^64 over the golden ratio, whose leading bits are spread evenly.
 _FLIPS = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(LEAST)]
 
 
 def _hashed(line: str) -> F.Column:
     """The hashed strings of ``SHINGLE`` characters from each place on, or a shorter line as a whole."""
-    shingles = F.regexp_extract_all(F.col(line), F.lit(rf"(?s)(?=(.{{{SHINGLE}}}|\A.{{1,{SHINGLE - 1}}}\z))."), F.lit(1))
-    return F.transform(shingles, lambda shingle: F.xxhash64(shingle))
+
+    def shingles(wide: F.Column) -> F.Column:
+        last = F.greatest(F.lit(1), F.octet_length(wide) - (4 * SHINGLE - 1))
+        return F.transform(F.sequence(F.lit(1), last, F.lit(4)), lambda at: F.xxhash64(F.substring(wide, at, F.lit(4 * SHINGLE))))
+
+    # at four bytes a character, every string is found without reading the line from its start;
+    # as an element of an array, the line is encoded once
+    return F.flatten(F.transform(F.array(F.encode(line, "UTF-32")), shingles))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """Rows (h, check, bands): the band keys of each different line.
 
-    Each string of ``SHINGLE`` bytes is hashed once.  A signature holds the least
+    One hash of each string of ``SHINGLE`` bytes serves all orders.  A signature holds the least
     hash in each of several orders, which come from flipping different bits of the
     hash.  In ASCII text, bytes are characters; elsewhere a string of bytes spans
     fewer characters, so that similar lines agree more often, not less.
@@ -41,10 +49,13 @@ def _signatures(lines: DataFrame) -> DataFrame:
     the shuffle.
     """
     raw = lines.select("h", "check", F.col("line").cast("binary").alias("raw"))
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length("raw") - (SHINGLE - 1)))
-    placed = raw.select("h", "check", "raw", F.explode(starts).alias("start"))
-    hashed = placed.select("h", "check", F.xxhash64(F.substring("raw", F.col("start"), F.lit(SHINGLE))).alias("s"))
-    least = hashed.groupBy("h", "check").agg(*(F.min(F.col("s").bitwiseXOR(F.lit(flip))).alias(f"least_{i}") for i, flip in enumerate(_FLIPS)))
+    sized = raw.withColumn("last", F.greatest(F.lit(1), F.octet_length("raw") - (SHINGLE - 1)))
+    placed = sized.select("h", "check", "raw", "last", F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(RUN))).alias("start"))
+    # a row has the strings from RUN places on; at the line's end the last one is repeated
+    starts = [F.least(F.col("start") + i, F.col("last")) for i in range(RUN)]
+    hashed = placed.select("h", "check", *(F.xxhash64(F.substring("raw", start, F.lit(SHINGLE))).alias(f"s_{i}") for i, start in enumerate(starts)))
+    orders = [F.least(*(F.col(f"s_{i}").bitwiseXOR(F.lit(flip)) for i in range(RUN))) for flip in _FLIPS]
+    least = hashed.groupBy("h", "check").agg(*(F.min(order).alias(f"least_{i}") for i, order in enumerate(orders)))
     own = [[f"least_{(band + step) % LEAST}" for step in BAND] for band in range(LEAST)]
     return least.select("h", "check", F.array(*(F.xxhash64(F.lit(band), *names) for band, names in enumerate(own))).alias("bands"))
 
@@ -58,16 +69,20 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The candidate pairs whose sets have a Jaccard similarity of ``PERCENT`` or more."""
     # a set is many times as large as its line, so the lines are moved
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    # as fields of a struct, the sets are made once for each pair
-    sets = F.array(F.struct(_hashed("line_a").alias("a"), _hashed("line_b").alias("b")))
-    similar = F.exists(sets, lambda s: 100 * F.size(F.array_intersect(s["a"], s["b"])) >= PERCENT * F.size(F.array_union(s["a"], s["b"])))
-    return both.where(similar).select("a", "b")
+    # behind the generator, the sets are made once for each pair
+    sets = both.select("a", "b", F.inline(F.array(F.struct(_hashed("line_a").alias("set_a"), _hashed("line_b").alias("set_b")))))
+    similar = 100 * F.size(F.array_intersect("set_a", "set_b")) >= PERCENT * F.size(F.array_union("set_a", "set_b"))
+    return sets.where(similar).select("a", "b")
 
 
 def _sets(texts: DataFrame) -> DataFrame:
     """Rows (doc, n_shingles, outline): the size and outline of each line's set."""
-    elements = texts.select("doc", F.xxhash64("line").alias("h"), F.explode(F.array_distinct(_hashed("line"))).alias("element"))
-    return elements.groupBy("doc", "h").agg(F.count("*").alias("n_shingles"), outline("element").alias("outline")).drop("h")
+    sets = texts.select("doc", F.xxhash64("line").alias("h"), F.array_distinct(_hashed("line")).alias("set"))
+    # a row has RUN elements; those behind the last one are null
+    placed = sets.select("doc", "h", "set", F.explode(F.sequence(F.lit(0), F.size("set") - 1, F.lit(RUN))).alias("at"))
+    elements = [f"element_{i}" for i in range(RUN)]
+    dealt = placed.select("doc", "h", F.size("set").cast("bigint").alias("n"), *(F.get("set", F.col("at") + i).alias(name) for i, name in enumerate(elements)))
+    return dealt.groupBy("doc", "h").agg(F.max("n").alias("n_shingles"), outline(*elements).alias("outline")).drop("h")
 
 
 def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

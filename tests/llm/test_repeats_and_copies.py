@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from logtrial.llm import near_duplicates, repeated_substrings, similar_lines
+from logtrial.llm import linking, near_duplicates, repeated_substrings, similar_lines
 
 rng = random.Random(3)
 VOCABULARY = ["".join(rng.choices("abcdefghijklmnoé", k=rng.randrange(2, 9))) for _ in range(4000)]
@@ -124,6 +124,14 @@ def test_keeps_one_of_each_group_of_similar_lines(documents):
     assert left == {0: f"{first}\nown line one", 1: None, 2: f"\n{second}", 4: "", 5: "other"}
 
 
+def test_outlines_take_several_elements_of_a_row(spark):
+    elements = [rng.randrange(-(1 << 63), 1 << 63) for _ in range(299)]
+    single = spark.createDataFrame([(e,) for e in elements], "e bigint").agg(linking.outline("e"))
+    rows = list(zip(elements[::2], [*elements[1::2], None]))
+    double = spark.createDataFrame(rows, "e bigint, f bigint").agg(linking.outline("e", "f"))
+    assert single.first()[0] == double.first()[0]
+
+
 def test_compares_whole_lines(documents):
     unbroken = "".join(VOCABULARY[:40])
     lines = [
