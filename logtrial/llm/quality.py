@@ -202,5 +202,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     """The documents that pass, with their own columns."""
     counted = count_text(docs, text, [key, stratum])
     cutoffs = stored(fit_cutoffs(counted, labels, key, stratum, **options), "cutoffs")
-    whole = docs.withColumn("_row", F.struct(*docs.columns)).select("_row", F.col(stratum), F.col(text))
-    return judge(count_text(whole, text, ["_row", stratum]), cutoffs, stratum).where("kept").select("_row.*")
+    # texts are most of a row, so they go to the Python tasks once, not as a part of the row too
+    whole = docs.select(F.struct(*(c for c in docs.columns if c != text)).alias("_rest"), stratum, text)
+    good = judge(count_text(whole, text, ["_rest", stratum, text]), cutoffs, stratum).where("kept")
+    return good.select(*(F.col(text) if c == text else F.col("_rest")[c].alias(c) for c in docs.columns))

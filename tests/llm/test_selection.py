@@ -21,6 +21,15 @@ def test_counts_of_odd_texts(documents):
     assert got == [(0,) * 8, (0,) * 8, (6, 6, 0, 0, 6, 1, 6, 0), (3, 8, 4, 1, 0, 3, 2, 0), (3, 9, 0, 0, 0, 2, 9, 3)]
 
 
+def test_sends_each_text_once(documents, monkeypatch):
+    sent, count = [], quality.count_text
+    monkeypatch.setattr(quality, "count_text", lambda docs, *args: (sent.append(docs), count(docs, *args))[1])
+    docs = documents([prose(60), "too short", None])
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    assert quality.keep_good(docs, labels).collect() == docs.where("doc_id = 0").collect()
+    assert [docs.schema.json().count('"name":"text"') for docs in sent] == [1, 1]
+
+
 def test_binomial_tail_is_exact():
     assert quality.binomial_tail(0, 10, 0.1) == pytest.approx(0.9**10)
     assert quality.binomial_tail(1, 3, 0.5) == pytest.approx(0.5)
