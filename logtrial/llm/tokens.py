@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 #: White space as the tokenizers' patterns see it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: Words held for each process; all are dropped beyond that.
+#: Words held for each process, in two halves; beyond that, those that weren't met since the last change of halves are dropped.
 MAX_WORDS = 600_000
 
 
@@ -51,6 +51,7 @@ class Encoder:
             self.split = lambda text: [text]
         self.plain = re.compile(f"( ?[{_LETTERS}]+)([.,;:!?#$%&*|()]*)").fullmatch
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
     def _learn(self, new: list[str]) -> None:
@@ -78,9 +79,12 @@ class Encoder:
         out: list[bytes] = []
         texts = iter(texts)
         while some := [self.split(text or "") for text in islice(texts, 64)]:
-            if len(self.words) > MAX_WORDS:
-                self.words, self.parts = {}, {"": b""}
-            self._learn([word for word in set().union(*some) if word not in self.words])
+            if len(self.words) > MAX_WORDS // 2:
+                self.words, self.earlier, self.parts = {}, self.words, {"": b""}
+            missing = set().union(*some).difference(self.words)
+            again = missing & self.earlier.keys()
+            self.words.update((word, self.earlier[word]) for word in again)
+            self._learn(list(missing - again))
             out += [b"".join(map(self.words.__getitem__, words)) for words in some]
         return out
 
