@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtrial.llm import text_arrays as ta
 from logtrial.llm.components import connected_components
 from logtrial.llm.storage import stored
 
@@ -15,13 +18,17 @@ from logtrial.llm.storage import stored
 STEP = 64
 #: 64-bit words in the outline of a set.
 WORDS = 16
+#: Bytes of the texts whose sets are compared together.
+PART_BYTES = 1 << 18
+
+#: Takes a block of texts and returns the row and hash of each text's different elements.
+Sets = Callable[[ta.Block], tuple[np.ndarray, np.ndarray]]
 
 
 def bucket_members(placed: DataFrame) -> DataFrame:
     """The rows of ``placed`` (bucket, doc, ...) in buckets with two members or more, with the bucket's size."""
-    shared = stored(placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
-    # shared buckets are few and differ, so a hash table of them saves sorting all members
-    return stored(placed.join(shared.hint("shuffle_hash"), "bucket"), "buckets")
+    sized = placed.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+    return stored(sized.where("size > 1"), "buckets")
 
 
 def outline(*elements: str) -> Column:
@@ -39,6 +46,44 @@ def outline(*elements: str) -> Column:
     return F.array(*(F.bit_xor(reduce(Column.bitwiseXOR, (flips(element, i) for element in elements))) for i in range(WORDS)))
 
 
+def set_outlines(row: np.ndarray, h: np.ndarray, rows: int) -> np.ndarray:
+    """The outline of each row's different elements, end to end, as ``outline`` makes them from columns."""
+    out = np.zeros(rows * WORDS, np.uint64)
+    np.bitwise_xor.at(out, row * WORDS + (h % np.uint64(WORDS)).astype(np.int64), np.uint64(1) << (h // np.uint64(WORDS) % np.uint64(64)))
+    return out
+
+
+def _overlap(batches: Iterator[pa.RecordBatch], sets: Sets) -> Iterator[pa.RecordBatch]:
+    """Sizes of the intersection and union of the two texts' sets in each row."""
+    for batch in batches:
+        step = max(1, len(batch) * PART_BYTES // (batch.nbytes + 1))
+        for at in range(0, len(batch), step):
+            part = batch.slice(at, step)
+            keys, sizes = [], []
+            for side in ("text_a", "text_b"):
+                found = [(row + block.first, h) for block in ta.blocks(part.column(side)) for row, h in [sets(block)]]
+                row, h = (np.concatenate(x) for x in zip(*found))
+                keys.append((row, h))
+                sizes.append(np.bincount(row, minlength=len(part)))
+            row, h = (np.concatenate(x) for x in zip(*keys))
+            key = ta.row_keys(row, h)
+            order = np.argsort(key)
+            key = key[order]
+            both = np.bincount(row[order[1:]][key[1:] == key[:-1]], minlength=len(part))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("a"), part.column("b"), pa.array(both, pa.int64()), pa.array(sizes[0] + sizes[1] - both, pa.int64())],
+                ["a", "b", "n_both", "n_either"],
+            )
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: Sets, percent: int) -> DataFrame:
+    """The candidate pairs (a, b) whose full sets, made from ``texts`` (doc, text), are similar enough."""
+    kind = texts.schema["doc"].dataType.simpleString()
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    measured = both.mapInArrow(lambda batches: _overlap(batches, sets), f"a {kind}, b {kind}, n_both bigint, n_either bigint")
+    return measured.where(100 * F.col("n_both") >= percent * F.col("n_either")).select("a", "b")
+
+
 def add_outlines(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Adds the columns of ``sets`` (doc, n_shingles, outline) to the members, and their ``weight``.
 

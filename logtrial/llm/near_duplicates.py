@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtrial.llm import text_arrays as ta
-from logtrial.llm.linking import WORDS, add_outlines, bucket_members, link_members
+from logtrial.llm.linking import WORDS, add_outlines, bucket_members, link_members, set_outlines, similar_pairs
 from logtrial.llm.storage import stored
 
 #: 24 bands of 4 ranks miss a pair of similarity 0.8 with a probability of 3 in a million.
@@ -87,13 +87,6 @@ def _sets(block: ta.Block, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], h[new]
 
 
-def _outlines(row: np.ndarray, h: np.ndarray, rows: int) -> np.ndarray:
-    """The outline of each row's distinct elements: every element flips one bit."""
-    out = np.zeros(rows * WORDS, np.uint64)
-    np.bitwise_xor.at(out, row * WORDS + (h % np.uint64(WORDS)).astype(np.int64), np.uint64(1) << (h // np.uint64(WORDS) % np.uint64(64)))
-    return out
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], key: str, text: str, shingle: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in ta.blocks(batch.column(text)):
@@ -116,40 +109,16 @@ def _sketch(batches: Iterator[pa.RecordBatch], key: str, text: str, shingle: int
                     *(pa.array(x) for x in totals),
                     *(
                         pa.ListArray.from_arrays(pa.array(np.arange(block.rows + 1) * size, pa.int32()), pa.array(values.view(np.int64)))
-                        for size, values in ((WORDS, _outlines(row, h, block.rows)), (BANDS, bands.reshape(-1)))
+                        for size, values in ((WORDS, set_outlines(row, h, block.rows)), (BANDS, bands.reshape(-1)))
                     ),
                 ],
                 ["doc", "n_shingles", "set_a", "set_b", "outline", "bands"],
             )
 
 
-def _overlap(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """Sizes of the intersection and union of the two texts' sets in each row."""
-    for batch in batches:
-        for at in range(0, len(batch), 64):
-            part = batch.slice(at, 64)
-            keys, sizes = [], []
-            for side in ("text_a", "text_b"):
-                found = [(row + block.first, h) for block in ta.blocks(part.column(side)) for row, h in [_sets(block, shingle)]]
-                row, h = (np.concatenate(x) for x in zip(*found))
-                keys.append((row, h))
-                sizes.append(np.bincount(row, minlength=len(part)))
-            row, h = (np.concatenate(x) for x in zip(*keys))
-            order = np.lexsort((h, row))
-            row, h = row[order], h[order]
-            both = np.bincount(row[1:][(h[1:] == h[:-1]) & (row[1:] == row[:-1])], minlength=len(part))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("a"), part.column("b"), pa.array(both, pa.int64()), pa.array(sizes[0] + sizes[1] - both, pa.int64())],
-                ["a", "b", "n_both", "n_either"],
-            )
-
-
 def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The candidate pairs whose full sets are similar enough."""
-    kind = texts.schema["doc"].dataType.simpleString()
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    measured = both.mapInArrow(lambda batches: _overlap(batches, shingle), f"a {kind}, b {kind}, n_both bigint, n_either bigint")
-    return measured.where(100 * F.col("n_both") >= percent * F.col("n_either")).select("a", "b")
+    return similar_pairs(pairs, texts, lambda block: _sets(block, shingle), percent)
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:

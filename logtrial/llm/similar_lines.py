@@ -4,15 +4,22 @@ A line's set holds the strings of ``SHINGLE`` characters that start at each of
 its places; a shorter line is its own only string.  Equal lines are one class.
 Class representatives whose MinHash bands agree are compared on their full sets,
 and union-find joins the similar ones.
-The first line of each component stays.  Everything is a DataFrame operation.
+The first line of each component stays.  Strings are hashed and compared by tasks
+as arrays; the rest is DataFrame operations on one number for each class.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from logtrial.llm.linking import add_outlines, bucket_members, link_members, outline
+from logtrial.llm import text_arrays as ta
+from logtrial.llm.linking import WORDS, add_outlines, bucket_members, link_members, set_outlines, similar_pairs
 from logtrial.llm.storage import stored
 
 SHINGLE = 12
@@ -20,44 +27,83 @@ SHINGLE = 12
 #: Two bands share at most one of them.  A pair of similarity 0.8 is missed with a probability of 7 in 1,000.
 LEAST, BAND = 12, (0, 1, 4)
 PERCENT = 80
-#: Strings of a line that each row has when they are aggregated.
-RUN = 4
-#: Multiples of 2^64 over the golden ratio, whose leading bits are spread evenly.
-_FLIPS = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(LEAST)]
-
-
-def _hashed(line: str) -> F.Column:
-    """The hashed strings of ``SHINGLE`` characters from each place on, or a shorter line as a whole."""
-
-    def shingles(wide: F.Column) -> F.Column:
-        last = F.greatest(F.lit(1), F.octet_length(wide) - (4 * SHINGLE - 1))
-        return F.transform(F.sequence(F.lit(1), last, F.lit(4)), lambda at: F.xxhash64(F.substring(wide, at, F.lit(4 * SHINGLE))))
-
-    # at four bytes a character, every string is found without reading the line from its start;
-    # as an element of an array, the line is encoded once
-    return F.flatten(F.transform(F.array(F.encode(line, "UTF-32")), shingles))
+#: Multiples of 2^32 over the golden ratio, whose leading bits are spread evenly.
+_FLIPS = [np.uint32(i * 0x9E3779B9 % (1 << 32)) for i in range(LEAST)]
+#: Bytes of text whose strings are hashed together, so that they stay in the processor's cache.
+BLOCK_BYTES = 1 << 18
+
+
+def _sets(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
+    """The different strings of ``SHINGLE`` characters of each line, hashed; a shorter line is its own only string."""
+    chars = np.append(np.flatnonzero(block.data & 0xC0 != 0x80), len(block.data))
+    edges = np.searchsorted(chars, block.offsets)
+    n = np.maximum(np.diff(edges) - SHINGLE + 1, 1)
+    row = np.repeat(np.arange(block.rows), n)
+    start = np.arange(len(row)) + (edges[:-1] - np.cumsum(n) + n)[row]
+    end = np.minimum(start + SHINGLE, edges[1:][row])
+    h = ta.range_hashes(ta.prefix_hashes(block.data), chars[start], chars[end])
+    key = ta.row_keys(row, h)
+    order = np.argsort(key)
+    key = key[order]
+    new = order[np.append(True, key[1:] != key[:-1])[: len(key)]]
+    return row[new], h[new]
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (doc, n_shingles, outline): the size and outline of each line's set."""
+    for batch in batches:
+        for block in ta.blocks(batch.column("line")):
+            row, h = _sets(block)
+            words = pa.array(set_outlines(row, h, block.rows).view(np.int64))
+            outline = pa.ListArray.from_arrays(pa.array(np.arange(block.rows + 1) * WORDS, pa.int32()), words)
+            n = pa.array(np.bincount(row, minlength=block.rows), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc").slice(block.first, block.rows), n, outline], ["doc", "n_shingles", "outline"])
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """Rows (h, check, bands): the band keys of each different line.
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the band keys of each line in the place of its text.
 
     One hash of each string of ``SHINGLE`` bytes serves all orders.  A signature holds the least
     hash in each of several orders, which come from flipping different bits of the
     hash.  In ASCII text, bytes are characters; elsewhere a string of bytes spans
     fewer characters, so that similar lines agree more often, not less.
-    Copies of a line have the same minima, so one aggregation merges them before
-    the shuffle.
     """
-    raw = lines.select("h", "check", F.col("line").cast("binary").alias("raw"))
-    sized = raw.withColumn("last", F.greatest(F.lit(1), F.octet_length("raw") - (SHINGLE - 1)))
-    placed = sized.select("h", "check", "raw", "last", F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(RUN))).alias("start"))
-    # a row has the strings from RUN places on; at the line's end the last one is repeated
-    starts = [F.least(F.col("start") + i, F.col("last")) for i in range(RUN)]
-    hashed = placed.select("h", "check", *(F.xxhash64(F.substring("raw", start, F.lit(SHINGLE))).alias(f"s_{i}") for i, start in enumerate(starts)))
-    orders = [F.least(*(F.col(f"s_{i}").bitwiseXOR(F.lit(flip)) for i in range(RUN))) for flip in _FLIPS]
-    least = hashed.groupBy("h", "check").agg(*(F.min(order).alias(f"least_{i}") for i, order in enumerate(orders)))
-    own = [[f"least_{(band + step) % LEAST}" for step in BAND] for band in range(LEAST)]
-    return least.select("h", "check", F.array(*(F.xxhash64(F.lit(band), *names) for band, names in enumerate(own))).alias("bands"))
+    for batch in batches:
+        found = []
+        for block in ta.blocks(batch.column("line"), BLOCK_BYTES):
+            start, end = block.offsets[:-1], block.offsets[1:]
+            prefix = ta.prefix_hashes(block.data)
+            strings = np.zeros(len(block.data) + 1, np.uint32)
+            whole = ta.window_hashes(prefix, SHINGLE)
+            strings[: len(whole)] = whole >> np.uint64(32)
+            short = end - start < SHINGLE
+            strings[start[short]] = ta.range_hashes(prefix, start[short], end[short]) >> np.uint64(32)
+            # every other range lies between the last string of a line and the next line
+            edges = np.stack([start, np.maximum(start, end - SHINGLE) + 1], axis=1).reshape(-1)
+            least = [np.minimum.reduceat(strings ^ flip, edges)[::2] for flip in _FLIPS]
+            bands = np.empty((block.rows, LEAST), np.uint64)
+            for band in range(LEAST):
+                key = np.full(block.rows, band, np.uint64)
+                for step in BAND:
+                    key = ta.mix(key * np.uint64(31) + least[(band + step) % LEAST])
+                bands[:, band] = key
+            found.append(bands.reshape(-1).view(np.int64))
+        keys = pa.array(np.concatenate(found) if found else np.zeros(0, np.int64))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * LEAST, pa.int32()), keys)
+        names = [name for name in batch.schema.names if name != "line"]
+        yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), lists], [*names, "bands"])
+
+
+def _classes(lines: DataFrame) -> DataFrame:
+    """Rows (id, h, check, first, copies, bands): each different line with a number of its own."""
+    kept = lines.select("doc", "line_no", "h", "check", "line")
+    schema = T.StructType([*kept.schema.fields[:-1], T.StructField("bands", T.ArrayType(T.LongType()))])
+    classes = (
+        kept.mapInArrow(_bands, schema)
+        .groupBy("h", "check")
+        .agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    )
+    return stored(classes.withColumn("id", F.monotonically_increasing_id()), "line-classes")
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -65,26 +111,6 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S"))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The candidate pairs whose sets have a Jaccard similarity of ``PERCENT`` or more."""
-    # a set is many times as large as its line, so the lines are moved
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    # behind the generator, the sets are made once for each pair
-    sets = both.select("a", "b", F.inline(F.array(F.struct(_hashed("line_a").alias("set_a"), _hashed("line_b").alias("set_b")))))
-    similar = 100 * F.size(F.array_intersect("set_a", "set_b")) >= PERCENT * F.size(F.array_union("set_a", "set_b"))
-    return sets.where(similar).select("a", "b")
-
-
-def _sets(texts: DataFrame) -> DataFrame:
-    """Rows (doc, n_shingles, outline): the size and outline of each line's set."""
-    sets = texts.select("doc", F.xxhash64("line").alias("h"), F.array_distinct(_hashed("line")).alias("set"))
-    # a row has RUN elements; those behind the last one are null
-    placed = sets.select("doc", "h", "set", F.explode(F.sequence(F.lit(0), F.size("set") - 1, F.lit(RUN))).alias("at"))
-    elements = [f"element_{i}" for i in range(RUN)]
-    dealt = placed.select("doc", "h", F.size("set").cast("bigint").alias("n"), *(F.get("set", F.col("at") + i).alias(name) for i, name in enumerate(elements)))
-    return dealt.groupBy("doc", "h").agg(F.max("n").alias("n_shingles"), outline(*elements).alias("outline")).drop("h")
-
-
 def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc, line_no) of the lines to drop; lines count from 0.
 
@@ -93,22 +119,22 @@ def find_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     least key, then the least number, stays.  Null texts have no lines.
     """
     lines = _lines(docs, key, text).withColumns({"h": F.xxhash64("line"), "check": F.hash("line")})
-    firsts = lines.groupBy("h", "check").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("copies"))
-    classes = stored(firsts.join(_signatures(lines), ["h", "check"]), "line-classes")
-    members = bucket_members(classes.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket")))
-    near = members.select("doc.*").distinct()
-    compared = _lines(docs, key, text).join(near, ["doc", "line_no"])
-    texts = stored(compared.select(F.struct("doc", "line_no").alias("doc"), "line").distinct(), "line-texts")
-    members = add_outlines(members, _sets(texts))
-    labels = link_members(members, lambda pairs: _similar(pairs, texts), PERCENT)
-    kept = classes.select("h", "check", "copies", "first")
+    classes = _classes(lines)
+    members = bucket_members(classes.select(F.col("id").alias("doc"), F.explode("bands").alias("bucket")))
+    near = classes.join(members.select(F.col("doc").alias("id")).distinct(), "id").select("id", "h", "check", "first.*")
+    compared = lines.join(near, ["doc", "line_no", "h", "check"])
+    texts = stored(compared.select(F.col("id").alias("doc"), "line").distinct(), "line-texts")
+    members = add_outlines(members, texts.mapInArrow(_outlines, "doc bigint, n_shingles bigint, outline array<bigint>"))
+    labels = link_members(members, lambda pairs: similar_pairs(pairs, texts, _sets, PERCENT), PERCENT)
+    kept = classes.select("id", "h", "check", "copies", "first")
     if labels is not None:
-        kept = kept.join(labels.withColumnRenamed("node", "first"), "first", "left")
-        joined = F.col("component") != F.col("first")
-        kept = kept.where((F.col("copies") > 1) | joined).withColumn("first", F.coalesce("component", "first"))
+        linked = stored(kept.join(labels.withColumnRenamed("node", "id"), "id"), "linked-lines")
+        first = linked.groupBy("component").agg(F.min("first").alias("first"))
+        joined = linked.drop("first").join(first, "component")
+        alone = kept.where("copies > 1").join(labels.withColumnRenamed("node", "id"), "id", "left_anti")
+        kept = joined.select("h", "check", "first").unionByName(alone.select("h", "check", "first"))
     else:
-        kept = kept.where("copies > 1")
-    kept = kept.select("h", "check", "first")
+        kept = kept.where("copies > 1").select("h", "check", "first")
     found = lines.select("doc", "line_no", "h", "check").join(kept, ["h", "check"])
     return found.where(F.struct("doc", "line_no") != F.col("first")).select("doc", "line_no")
 

@@ -136,6 +136,11 @@ def shingle_hashes(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return whole, mix(h)
 
 
+def row_keys(row: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each pair of a row and a hash; the same pair has the same key."""
+    return values + row.astype(np.uint64) * np.uint64(_BASE)
+
+
 def covered(first: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
     """Which of n places lie in any range from ``first`` to ``last`` (exclusive)."""
     steps = np.bincount(first, minlength=n + 1)[: n + 1] - np.bincount(last, minlength=n + 1)[: n + 1]
@@ -144,7 +149,7 @@ def covered(first: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
 
 def repeats(row: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur again in their row, and which occurred there before."""
-    key = mix(values + row.astype(np.uint64) * np.uint64(_BASE))
+    key = mix(row_keys(row, values))
     order = np.argsort(key, kind="stable")
     same = key[order[1:]] == key[order[:-1]]
     again, before = np.zeros(len(key), bool), np.zeros(len(key), bool)

@@ -132,6 +132,15 @@ def test_outlines_take_several_elements_of_a_row(spark):
     assert single.first()[0] == double.first()[0]
 
 
+def test_deals_the_members_of_buckets_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(linking, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    placed = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (None, 9), (4, 9)], "doc bigint, bucket bigint")
+    got = linking.bucket_members(placed).select("doc", "bucket", "size").collect()
+    assert set(got) == {(1, 7, 2), (2, 7, 2), (None, 9, 2), (4, 9, 2)}
+    assert sum(plan.count("Exchange hashpartitioning(bucket") for plan in plans) == 1
+
+
 def test_compares_whole_lines(documents):
     unbroken = "".join(VOCABULARY[:40])
     lines = [
