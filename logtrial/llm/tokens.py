@@ -7,6 +7,7 @@ and only new words go through the tokenizer.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -15,15 +16,25 @@ from collections.abc import Iterable
 from itertools import islice
 
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 #: White space as the tokenizers' patterns see it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PUNCTUATION = ".,;:!?#$%&*|()"
 #: Words held for each process, in two halves; beyond that, those that weren't met since the last change of halves are dropped.
 MAX_WORDS = 600_000
 
 
+def _byte_symbols() -> str:
+    """The character that stands for each byte in byte-level vocabularies."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in shown else next(others)) for byte in range(256))
+
+
+_SYMBOLS = _byte_symbols()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Contents of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -49,7 +60,7 @@ class Encoder:
             self.split = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+").findall
         else:
             self.split = lambda text: [text]
-        self.plain = re.compile(f"( ?[{_LETTERS}]+)([.,;:!?#$%&*|()]*)").fullmatch
+        self.plain = re.compile(f"( ?[{_LETTERS}]+)([{_PUNCTUATION}]*)").fullmatch
         self.words: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
@@ -58,7 +69,11 @@ class Encoder:
         """Letters with punctuation behind them are two parts, which skip the tokenizer's own splitting."""
         halves, others = {}, []
         for word in new:
-            if found := self.plain(word):
+            letters = word.rstrip(_PUNCTUATION)
+            bare = letters.removeprefix(" ")
+            if bare.isascii() and bare.isalpha():  # most words; the pattern is slower
+                halves[word] = (letters.lower() if self.lower else letters, word[len(letters) :])
+            elif found := self.plain(word):
                 halves[word] = (found[1].lower() if self.lower else found[1], found[2])
             else:
                 others.append(word)
@@ -67,7 +82,7 @@ class Encoder:
         parts = list({p for both in halves.values() for p in both if p not in self.parts})
         if parts:
             # one call turns the bytes of all parts into the tokenizer's symbols
-            symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str("\n".join(parts))[0][0]
+            symbols = codecs.charmap_decode("\n".join(parts).encode(), "strict", _SYMBOLS)[0]
             model = self.tokenizer.model
             for part, symbol in zip(parts, symbols.split("Ċ")):
                 self.parts[part] = array("I", [t.id for t in model.tokenize(symbol)]).tobytes()
