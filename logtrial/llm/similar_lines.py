@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from logtrial.llm import text_arrays as ta
 from logtrial.llm.linking import WORDS, add_outlines, bucket_members, link_members, set_outlines, similar_pairs
 from logtrial.llm.storage import stored
+from logtrial.operators.scan import fence
 
 SHINGLE = 12
 #: Each band joins three of ``LEAST`` least hashes: the i-th and those 1 and 4 places on, in a ring.
@@ -162,5 +163,6 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     lines = docs.join(dropped, docs[key] == F.col("_doc"), "left").withColumn("_lines", F.split(text, "\n"))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
     rest = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
-    joined = lines.withColumn(text, F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(rest))
+    # a filter pushed below the new text would split the old one again for each line that stays
+    joined = fence(lines.withColumn(text, F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(rest)).select(*docs.columns, "_dropped"))
     return joined.where(F.col("_dropped").isNull() | F.col(text).rlike(r"\S")).select(*docs.columns)

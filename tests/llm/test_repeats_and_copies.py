@@ -124,6 +124,12 @@ def test_keeps_one_of_each_group_of_similar_lines(documents):
     assert left == {0: f"{first}\nown line one", 1: None, 2: f"\n{second}", 4: "", 5: "other"}
 
 
+def test_splits_a_text_once_to_drop_its_lines(documents):
+    docs = documents([f"{prose(20)}\n{PASSAGE}", PASSAGE])
+    plan = similar_lines.drop_repeated_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "lambda" in line and "split(" in line]
+
+
 def test_outlines_take_several_elements_of_a_row(spark):
     elements = [rng.randrange(-(1 << 63), 1 << 63) for _ in range(299)]
     single = spark.createDataFrame([(e,) for e in elements], "e bigint").agg(linking.outline("e"))
